@@ -29,9 +29,7 @@ def is_json_object_text(body) -> Column:
 
 def field(v, path: str, type_name: str | None = None) -> Column:
     """A field of a VARIANT by JSON path, cast to a type when given; null when absent."""
-    if type_name is None:
-        return F.try_variant_get(col_of(v), path)
-    return F.try_variant_get(col_of(v), path, type_name)
+    return F.try_variant_get(col_of(v), path, type_name or "variant")
 
 
 def kind(v) -> Column:
