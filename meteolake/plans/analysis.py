@@ -168,3 +168,18 @@ def rain_probability_calibration(spark: SparkSession, lake_dir: str) -> DataFram
     """Forecast rain probability against how often rain was then observed."""
     return verification.rain_calibration(_t(spark, lake_dir, "bronze_records"),
                                          _t(spark, lake_dir, "current_responses"))
+
+
+# Models -----------------------------------------------------------------------------
+
+def city_climate_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities grouped into climate clusters by k-means over their daily profiles."""
+    from meteolake.operators.models import climate_clusters
+    return climate_clusters(_t(spark, lake_dir, "silver_forecasts"))
+
+
+def next_day_temperature_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Tomorrow's observed temperature predicted from today's observation and forecast."""
+    from meteolake.operators.models import next_day_temperature
+    return next_day_temperature(_t(spark, lake_dir, "bronze_records"),
+                                _t(spark, lake_dir, "current_responses"))
