@@ -114,3 +114,66 @@ def regional_climate(silver: DataFrame, regions: DataFrame) -> DataFrame:
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)).cast("int")
     return agg.select("region", "country", level.alias("level"), "cities", "temp_mean",
                       "humidity_mean", "pressure_mean", "wind_mean")
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what each Gold query
+# returns; the test suite compares the DataFrame results with it.
+
+SILVER_DISTINCT_ROWS_SQL = """
+SELECT DISTINCT * FROM silver_forecasts WHERE ingestion_timestamp IS NOT NULL
+"""
+
+DAILY_TEMPERATURE_SQL = f"""
+WITH r AS ({SILVER_DISTINCT_ROWS_SQL})
+SELECT city_name, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS day,
+       min(temp_celsius) AS temp_min, max(temp_celsius) AS temp_max,
+       avg(temp_celsius) AS temp_mean, count(*) AS rows,
+       count(DISTINCT ingestion_timestamp) AS hours
+FROM r GROUP BY 1, 2
+"""
+
+CITY_RANKING_SQL = f"""
+WITH d AS ({DAILY_TEMPERATURE_SQL}),
+ranked AS (
+  SELECT day, 'warmest' AS side,
+         row_number() OVER (PARTITION BY day ORDER BY temp_mean DESC, city_name) AS rank,
+         city_name, temp_mean FROM d
+  UNION ALL
+  SELECT day, 'coldest' AS side,
+         row_number() OVER (PARTITION BY day ORDER BY temp_mean ASC, city_name) AS rank,
+         city_name, temp_mean FROM d)
+SELECT day, side, CAST(rank AS INTEGER) AS rank, city_name, temp_mean FROM ranked WHERE rank <= 5
+"""
+
+WIND_CLOUD_SQL = f"""
+WITH r AS (SELECT *, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS d
+           FROM ({SILVER_DISTINCT_ROWS_SQL})),
+day_mean AS (SELECT d, avg(wind_speed_m_s) AS dw, avg(cloud_cover_percent) AS dc
+             FROM r GROUP BY d)
+SELECT city_name, r.d AS day, avg(wind_speed_m_s) AS wind_mean, max(wind_speed_m_s) AS wind_max,
+       max(wind_gust_m_s) AS gust_max, avg(cloud_cover_percent) AS cloud_mean,
+       avg(wind_speed_m_s) - any_value(dw) AS wind_gap,
+       avg(cloud_cover_percent) - any_value(dc) AS cloud_gap
+FROM r JOIN day_mean USING (d) GROUP BY city_name, r.d
+"""
+
+PRECIPITATION_SQL = f"""
+WITH r AS ({SILVER_DISTINCT_ROWS_SQL})
+SELECT city_name, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS day,
+       avg(precipitation_probability) AS pop_mean, max(precipitation_probability) AS pop_max,
+       count(DISTINCT CASE WHEN precipitation_probability >= 0.5 THEN ingestion_timestamp END)
+         AS wet_hours
+FROM r GROUP BY 1, 2
+"""
+
+REGIONAL_CLIMATE_SQL = f"""
+WITH r AS (SELECT s.*, c.region FROM ({SILVER_DISTINCT_ROWS_SQL}) s
+           LEFT JOIN country_regions c ON s.country = c.country)
+SELECT region, country,
+       CAST(CASE grouping(region, country) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER)
+         AS level,
+       count(DISTINCT city_name) AS cities, avg(temp_celsius) AS temp_mean,
+       avg(humidity_percent) AS humidity_mean, avg(pressure_hpa) AS pressure_mean,
+       avg(wind_speed_m_s) AS wind_mean
+FROM r GROUP BY ROLLUP (region, country)
+"""

@@ -145,3 +145,97 @@ __all__ = [
     "silver_partition_stats",
     "unmapped_countries",
 ]
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what each inspection
+# returns; the test suite compares the DataFrame results with it.
+
+_FLAT = silver_ops.FLAT_COLUMNS_SQL
+_ISO = silver_ops.iso_instant_sql
+
+CURRENT_FILES_SQL = """
+WITH f AS (SELECT file_path, file_written_at, count(*) AS records,
+                  count(DISTINCT metadata.city_name) AS cities
+           FROM bronze_records GROUP BY 1, 2)
+SELECT file_path, max(file_written_at) AS file_written_at,
+       arg_max(records, file_written_at) AS records, arg_max(cities, file_written_at) AS cities,
+       count(*) AS versions
+FROM f GROUP BY 1
+"""
+
+LATE_FILES_SQL = r"""
+WITH f AS (SELECT file_path, file_written_at, count(*) AS records FROM bronze_records GROUP BY 1, 2),
+h AS (SELECT *, CASE WHEN regexp_matches(file_path, '^\d{4}/\d{2}/\d{2}/\d{2}/')
+                     THEN CAST(strptime(substr(file_path, 1, 13), '%Y/%m/%d/%H') AS TIMESTAMPTZ)
+                END AS hour_ts FROM f)
+SELECT file_path, file_written_at, hour_ts,
+       (epoch_us(file_written_at) - epoch_us(hour_ts)) / 3600000000.0 AS lateness_hours, records
+FROM h WHERE (epoch_us(file_written_at) - epoch_us(hour_ts)) / 3600000000.0 > 24
+"""
+
+NULL_PROFILE_SQL = (
+    "WITH f AS (SELECT CAST(timezone('UTC', file_written_at) AS DATE) AS day, " + _FLAT
+    + " FROM bronze_records), c AS (SELECT day, count(*) AS rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in SILVER_COLUMNS)
+    + " FROM f GROUP BY day), u AS (UNPIVOT c ON "
+    + ", ".join(SILVER_COLUMNS)
+    + " INTO NAME column_name VALUE nulls) SELECT day, column_name, rows, nulls FROM u")
+
+INSTANTS_SQL = f"""
+SELECT DISTINCT metadata.ingestion_timestamp AS text,
+       {_ISO('metadata.ingestion_timestamp')} AS ts
+FROM bronze_records WHERE metadata.ingestion_timestamp IS NOT NULL
+"""
+
+GRID_HOURS_SQL = f"""
+SELECT DISTINCT ts AS hour_ts FROM ({INSTANTS_SQL}) WHERE ts IS NOT NULL
+"""
+
+PARTITION_PATH_SQL = f"""
+SELECT hour_ts,
+       strftime(timezone('UTC', hour_ts), '%Y/%m/%d/%H/weather_data_%Y%m%d_%H%M%S.json') AS path
+FROM ({GRID_HOURS_SQL})
+"""
+
+PARTITION_STRINGS_SQL = f"""
+SELECT hour_ts, strftime(timezone('UTC', hour_ts), '%Y') AS year,
+       strftime(timezone('UTC', hour_ts), '%m') AS month,
+       strftime(timezone('UTC', hour_ts), '%d') AS day,
+       strftime(timezone('UTC', hour_ts), '%H') AS hour
+FROM ({GRID_HOURS_SQL})
+"""
+
+PRIMARY_CONDITION_SQL = """
+SELECT file_path, payload.weather[1].main AS weather_main,
+       payload.weather[1].description AS weather_description,
+       CAST(len(payload.weather) AS INTEGER) AS conditions
+FROM bronze_records
+"""
+
+SILVER_PARTITION_STATS_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM silver_forecasts GROUP BY ALL)
+SELECT year, month, day, hour, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+       count(DISTINCT (city_name, ingestion_timestamp)) AS keys,
+       (sum(n) - count(*))::BIGINT AS repeated_rows
+FROM d GROUP BY year, month, day, hour
+"""
+
+UNMAPPED_COUNTRIES_SQL = """
+SELECT country, count(*) AS rows, count(DISTINCT city_name) AS cities
+FROM (SELECT DISTINCT * FROM silver_forecasts) s
+WHERE country IS NOT NULL AND country NOT IN (SELECT country FROM country_regions)
+GROUP BY country
+"""
+
+CITY_NAME_VARIANTS_SQL = """
+SELECT city_id, list(DISTINCT city_name ORDER BY city_name) AS names, count(*) AS rows
+FROM (SELECT DISTINCT * FROM silver_forecasts) s WHERE city_id IS NOT NULL
+GROUP BY city_id HAVING count(DISTINCT city_name) >= 2
+"""
+
+NAME_COLLISIONS_SQL = """
+SELECT city_name, list(DISTINCT city_id ORDER BY city_id) FILTER (WHERE city_id IS NOT NULL)
+         AS city_ids, count(*) AS rows
+FROM (SELECT DISTINCT * FROM silver_forecasts) s
+GROUP BY city_name HAVING count(DISTINCT city_id) >= 2
+"""

@@ -152,3 +152,65 @@ __all__ = [
     "valid_rule",
     "with_partition_columns",
 ]
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what the Silver
+# steps return; the test suite compares the DataFrame results with it.
+
+def iso_instant_sql(text: str) -> str:
+    """SQL parsing ISO-8601 text the way ``iso_to_timestamp`` does."""
+    return (f"(CASE WHEN regexp_full_match({text}, "
+            r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?') "
+            f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END)")
+
+
+FLAT_COLUMNS_SQL = f"""
+metadata.city_name AS city_name, metadata.source.provider AS provider,
+metadata.source.endpoint AS endpoint,
+{iso_instant_sql('metadata.ingestion_timestamp')} AS ingestion_timestamp,
+{iso_instant_sql('metadata.forecast_timestamp')} AS forecast_timestamp,
+city.id AS city_id, city.country AS country, city.coord.lat AS latitude,
+city.coord.lon AS longitude, city.population AS population,
+city.timezone AS timezone_offset_seconds,
+payload.main."temp" AS temp_celsius, payload.main.feels_like AS feels_like_celsius,
+payload.main.temp_min AS temp_min_celsius, payload.main.temp_max AS temp_max_celsius,
+payload.main.pressure AS pressure_hpa, payload.main.humidity AS humidity_percent,
+payload.main.sea_level AS sea_level_hpa, payload.main.grnd_level AS ground_level_hpa,
+payload.main.dew_point AS dew_point_celsius, payload.wind.speed AS wind_speed_m_s,
+payload.wind.deg AS wind_direction_deg, payload.wind.gust AS wind_gust_m_s,
+payload.clouds."all" AS cloud_cover_percent, payload.visibility AS visibility_m,
+payload.pop AS precipitation_probability,
+payload.weather[1].main AS weather_main, payload.weather[1].description AS weather_description,
+payload.dt AS forecast_epoch
+"""
+
+VALID_SQL = """
+(city_name IS NOT NULL AND forecast_timestamp IS NOT NULL
+ AND coalesce(temp_celsius BETWEEN -100 AND 70, false)
+ AND coalesce(humidity_percent BETWEEN 0 AND 100, false))
+"""
+
+FLATTEN_SQL = f"SELECT {FLAT_COLUMNS_SQL} FROM bronze_records"
+
+QUALITY_FILTER_SQL = f"SELECT * FROM ({FLATTEN_SQL}) WHERE {VALID_SQL}"
+
+VALID_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT DISTINCT city_name, ingestion_timestamp
+                              FROM ({QUALITY_FILTER_SQL}))) AS valid_rows,
+       (SELECT count(*) FROM bronze_records) AS input_rows,
+       (SELECT count(*) = 0 FROM bronze_records) AS input_empty
+"""
+
+QUARANTINE_SQL = f"""
+WITH f AS (SELECT file_path, file_written_at, {FLAT_COLUMNS_SQL} FROM bronze_records),
+r AS (SELECT *, list_filter([
+        CASE WHEN city_name IS NULL THEN 'city_name_null' END,
+        CASE WHEN forecast_timestamp IS NULL THEN 'forecast_timestamp_null' END,
+        CASE WHEN NOT coalesce(humidity_percent BETWEEN 0 AND 100, false)
+             THEN 'humidity_out_of_range' END,
+        CASE WHEN NOT coalesce(temp_celsius BETWEEN -100 AND 70, false)
+             THEN 'temp_out_of_range' END], lambda x: x IS NOT NULL) AS reasons FROM f)
+SELECT file_path, file_written_at, city_name, ingestion_timestamp, forecast_timestamp,
+       temp_celsius, humidity_percent, reasons
+FROM r WHERE len(reasons) > 0
+"""
