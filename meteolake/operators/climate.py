@@ -131,3 +131,79 @@ def temperature_quantiles(silver: DataFrame, regions: DataFrame,
             .select("region", F.col(GRID_DAY).alias("day"),
                     F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90"), "rows"))
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what each climate
+# query returns; the test suite compares the DataFrame results with it.
+
+_ROWS_SQL = """
+SELECT *, CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS d
+FROM (SELECT DISTINCT * FROM silver_forecasts WHERE ingestion_timestamp IS NOT NULL)
+"""
+
+_DAILY_SQL = f"""
+SELECT city_name, d AS day, avg(temp_celsius) AS temp_mean, max(temp_celsius) AS temp_max
+FROM ({_ROWS_SQL}) GROUP BY city_name, d
+"""
+
+ROLLING_DAILY_MEAN_SQL = f"""
+SELECT city_name, day,
+       avg(temp_mean) OVER w AS window_mean, CAST(count(*) OVER w AS INTEGER) AS window_days
+FROM ({_DAILY_SQL})
+WINDOW w AS (PARTITION BY city_name ORDER BY day
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+COLD_SPELLS_SQL = f"""
+WITH c AS (SELECT city_name, day, temp_max,
+                  date_diff('day', DATE '1970-01-01', day)
+                  - row_number() OVER (PARTITION BY city_name ORDER BY day) AS run
+           FROM ({_DAILY_SQL}) WHERE temp_max < 0)
+SELECT city_name, min(day) AS start_day, max(day) AS end_day, CAST(count(*) AS INTEGER) AS days,
+       min(temp_max) AS coldest
+FROM c GROUP BY city_name, run HAVING count(*) >= 3
+"""
+
+CONDITION_FREQUENCY_SQL = f"""
+WITH c AS (SELECT city_name, d, weather_main, count(*) AS n FROM ({_ROWS_SQL})
+           WHERE weather_main IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_name, d ORDER BY n DESC, weather_main) AS k,
+             count(*) OVER (PARTITION BY city_name, d) AS conditions FROM c)
+SELECT city_name, d AS day, weather_main AS dominant, n AS dominant_rows, conditions
+FROM r WHERE k = 1
+"""
+
+HOUR_COMPLETENESS_SQL = f"""
+WITH h AS (SELECT city_name, d, list(DISTINCT CAST(hour(timezone('UTC', ingestion_timestamp))
+                                                 AS INTEGER)) AS hs
+           FROM ({_ROWS_SQL}) GROUP BY city_name, d)
+SELECT city_name, d AS day, CAST(len(hs) AS INTEGER) AS hours_present,
+       list_filter(list_transform(range(24), lambda x: CAST(x AS INTEGER)),
+                   lambda x: NOT list_contains(hs, x)) AS missing_hours
+FROM h
+"""
+
+LOCAL_HOUR_PROFILE_SQL = f"""
+SELECT city_name,
+       CAST(((epoch(ingestion_timestamp)::BIGINT + timezone_offset_seconds) % 86400 + 86400)
+            % 86400 // 3600 AS INTEGER) AS local_hour,
+       count(*) AS rows, avg(temp_celsius) AS temp_mean
+FROM ({_ROWS_SQL}) WHERE timezone_offset_seconds IS NOT NULL GROUP BY 1, 2
+"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH r AS ({_ROWS_SQL}),
+s AS (SELECT city_name, avg(temp_celsius) AS m, stddev_samp(temp_celsius) AS sd, count(*) AS n
+      FROM r GROUP BY city_name HAVING count(*) >= 2 AND stddev_samp(temp_celsius) > 0)
+SELECT city_name, ingestion_timestamp, forecast_timestamp, temp_celsius,
+       (temp_celsius - m) / sd AS z
+FROM r JOIN s USING (city_name) WHERE abs(temp_celsius - m) >= 3 * sd
+"""
+
+TOP_WINDIEST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY wind_speed_m_s DESC, city_name, ingestion_timestamp,
+                                        forecast_timestamp) AS INTEGER) AS rank,
+       city_name, ingestion_timestamp, forecast_timestamp, wind_speed_m_s
+FROM ({_ROWS_SQL}) WHERE wind_speed_m_s IS NOT NULL
+ORDER BY rank LIMIT 10
+"""

@@ -187,7 +187,8 @@ def current_observations(responses: DataFrame) -> DataFrame:
     return parsed.filter(usable).select(
         "response_id", "city_name", "fetched_at",
         epoch_to_timestamp(J.numeric_as_long(dt)).alias("observed_at"),
-        J.field(v, "$.main.temp", "double").alias("temp_celsius"),
+        F.when(J.is_numeric(J.field(v, "$.main.temp")), J.field(v, "$.main.temp", "double"))
+        .alias("temp_celsius"),
         J.field(v, "$.main.humidity", "bigint").alias("humidity_percent"),
         J.field(v, "$.main.pressure", "bigint").alias("pressure_hpa"),
         J.field(v, "$.wind.speed", "double").alias("wind_speed_m_s"),

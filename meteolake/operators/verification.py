@@ -128,3 +128,82 @@ def rain_calibration(bronze: DataFrame, current: DataFrame) -> DataFrame:
     return (pairs.groupBy(bin_.alias("bin"))
             .agg(F.count(F.lit(1)).alias("pairs"), F.avg(p).alias("prob_mean"),
                  F.avg(wet.cast("double")).alias("wet_rate")))
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what each
+# forecast-quality query returns; the test suite compares the DataFrame results with it.
+
+FORECAST_ROWS_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM bronze_records),
+f AS (SELECT file_path, file_written_at, {silver_ops.FLAT_COLUMNS_SQL} FROM raw)
+SELECT * FROM f WHERE {silver_ops.VALID_SQL} AND ingestion_timestamp IS NOT NULL
+"""
+
+HORIZON_GAPS_SQL = f"""
+WITH r AS (SELECT city_name,
+                  abs(epoch(ingestion_timestamp) - epoch(forecast_timestamp))::BIGINT AS g
+           FROM ({FORECAST_ROWS_SQL}))
+SELECT city_name, count(*) FILTER (WHERE g > 5400) AS gap_rows,
+       max(g) FILTER (WHERE g > 5400) AS max_gap_seconds, count(*) AS rows
+FROM r GROUP BY city_name HAVING count(*) FILTER (WHERE g > 5400) > 0
+"""
+
+REVISION_DRIFT_SQL = f"""
+WITH r AS ({FORECAST_ROWS_SQL}),
+g AS (SELECT city_name, ingestion_timestamp, count(DISTINCT file_written_at) AS runs,
+             max(temp_celsius) - min(temp_celsius) AS temp_spread,
+             min(file_written_at) AS first_written, max(file_written_at) AS last_written
+      FROM r GROUP BY 1, 2 HAVING count(DISTINCT file_written_at) >= 2)
+SELECT g.city_name, g.ingestion_timestamp, runs, temp_spread,
+       (SELECT avg(temp_celsius) FROM r WHERE r.city_name = g.city_name
+          AND r.ingestion_timestamp = g.ingestion_timestamp
+          AND r.file_written_at = g.last_written) AS latest_temp,
+       first_written, last_written
+FROM g
+"""
+
+OBSERVATIONS_SQL = """
+SELECT response_id, city_name, fetched_at,
+       to_timestamp(CAST(json_extract(body, '$.dt') AS DOUBLE)::BIGINT) AS observed_at,
+       CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS observed_temp,
+       json_extract_string(body, '$.weather[0].main') AS observed_main
+FROM current_responses
+WHERE status IS NOT NULL AND status < 400 AND error IS NULL AND json_valid(body)
+  AND json_type(body) = 'OBJECT'
+  AND json_type(body, '$.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND json_type(body, '$.main.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+"""
+
+PAIRS_SQL = f"""
+SELECT f.city_name, f.temp_celsius, f.precipitation_probability, o.observed_temp,
+       o.observed_main,
+       floor((epoch_us(o.observed_at) - epoch_us(f.file_written_at)) / 86400000000.0)::BIGINT
+         AS lead_days
+FROM ({FORECAST_ROWS_SQL}) f JOIN ({OBSERVATIONS_SQL}) o
+  ON f.city_name = o.city_name AND f.ingestion_timestamp = date_trunc('hour', o.observed_at)
+WHERE f.file_written_at <= o.observed_at
+"""
+
+VERIFICATION_SQL = f"""
+SELECT city_name, lead_days, count(*) AS pairs, avg(temp_celsius - observed_temp) AS bias,
+       avg(abs(temp_celsius - observed_temp)) AS mae
+FROM ({PAIRS_SQL}) GROUP BY 1, 2
+"""
+
+BIAS_MODEL_SQL = f"""
+SELECT city_name, regr_intercept(observed_temp, temp_celsius) AS intercept,
+       regr_slope(observed_temp, temp_celsius) AS slope, count(*) AS pairs,
+       sqrt(greatest(regr_syy(observed_temp, temp_celsius)
+            - regr_sxy(observed_temp, temp_celsius) * regr_sxy(observed_temp, temp_celsius)
+              / regr_sxx(observed_temp, temp_celsius), 0) / count(*)) AS rmse
+FROM ({PAIRS_SQL}) GROUP BY city_name
+HAVING count(*) >= 10 AND regr_sxx(observed_temp, temp_celsius) > 0
+"""
+
+RAIN_CALIBRATION_SQL = f"""
+SELECT CAST(least(floor(precipitation_probability * 10), 9) AS INTEGER) AS bin,
+       count(*) AS pairs, avg(precipitation_probability) AS prob_mean,
+       avg(CASE WHEN coalesce(observed_main IN ('Rain', 'Drizzle', 'Thunderstorm'), false)
+                THEN 1.0 ELSE 0.0 END) AS wet_rate
+FROM ({PAIRS_SQL}) WHERE precipitation_probability IS NOT NULL GROUP BY 1
+"""

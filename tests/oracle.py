@@ -57,14 +57,46 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _split(row: tuple, digits: int) -> tuple[tuple, tuple]:
+    """(exact part, float part) of a normalised row; floats compare with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        n = norm(v, 17)
+        if isinstance(n, float):
+            exact.append("<float>")
+            floats.append(n)
+        else:
+            exact.append(n)
+    return tuple(exact), tuple(floats)
+
+
+def _close(a: tuple, b: tuple, digits: int) -> bool:
+    tol = 10.0 ** (-digits)
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=tol, abs_tol=tol) for x, y in zip(a, b))
+
+
 def assert_same(df, lake_dir: str, sql: str, digits: int = 9) -> int:
-    """Assert equal column names and equal multisets of rows; return the row count."""
+    """Assert equal column names and equal multisets of rows; return the row count.
+
+    Non-float values must be equal; floats agree to a relative tolerance of
+    ``10**-digits``.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(lake_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s = Counter(tuple(norm(v, digits) for v in r) for r in s_rows)
-    d = Counter(tuple(norm(v, digits) for v in r) for r in d_rows)
-    only_s = list((s - d).elements())[:5]
-    only_d = list((d - s).elements())[:5]
-    assert s == d, f"spark-only rows {only_s}; duckdb-only rows {only_d}"
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    groups: dict[tuple, list] = {}
+    for r in s_rows:
+        e, f = _split(r, digits)
+        groups.setdefault(e, [[], []])[0].append(f)
+    for r in d_rows:
+        e, f = _split(r, digits)
+        groups.setdefault(e, [[], []])[1].append(f)
+    bad = []
+    for e, (sf, df_) in groups.items():
+        sf, df_ = sorted(sf), sorted(df_)
+        if len(sf) != len(df_) or not all(_close(a, b, digits) for a, b in zip(sf, df_)):
+            bad.append((e, sf[:2], df_[:2]))
+    assert not bad, f"{len(bad)} mismatched groups, e.g. {bad[:3]}"
     return len(s_rows)
