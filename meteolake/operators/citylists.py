@@ -77,3 +77,30 @@ def request_coverage(requests: DataFrame, names: DataFrame, survivors: DataFrame
     return (per_request.join(kept, "request_id", "left")
             .select("request_id", "names", "distinct_names",
                     F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"), "missing"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the city-list queries return; the
+# test suite compares the DataFrame results with it.
+
+CLEANED_LINES_SQL = r"""
+SELECT list_name, line_no,
+       regexp_replace(line, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS cleaned
+FROM city_list_lines
+"""
+
+SUMMARY_SQL = f"""
+SELECT list_name, count(*) AS lines,
+       count(*) FILTER (WHERE cleaned = '') AS blank_lines,
+       count(*) FILTER (WHERE cleaned <> '' AND starts_with(cleaned, '#')) AS comment_lines,
+       count(*) FILTER (WHERE cleaned <> '' AND NOT starts_with(cleaned, '#')) AS usable_lines,
+       count(DISTINCT cleaned) FILTER (WHERE cleaned <> '' AND NOT starts_with(cleaned, '#'))
+         AS distinct_names
+FROM ({CLEANED_LINES_SQL}) GROUP BY list_name
+"""
+
+CLEAN_SQL = f"""
+SELECT list_name,
+       (row_number() OVER (PARTITION BY list_name ORDER BY line_no) - 1)::BIGINT AS city_pos,
+       cleaned AS city_name
+FROM ({CLEANED_LINES_SQL}) WHERE cleaned <> '' AND NOT starts_with(cleaned, '#')
+"""

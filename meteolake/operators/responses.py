@@ -193,3 +193,125 @@ def current_observations(responses: DataFrame) -> DataFrame:
         J.field(v, "$.main.pressure", "bigint").alias("pressure_hpa"),
         J.field(v, "$.wind.speed", "double").alias("wind_speed_m_s"),
         J.field(first_weather, "$.main", "string").alias("weather_main"))
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what the response
+# queries return; the test suite compares the DataFrame results with it.
+
+_NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+CHECKED_FORECASTS_SQL = f"""
+SELECT *,
+  CASE WHEN status IS NULL THEN 'transport'
+       WHEN status >= 400 THEN 'http'
+       WHEN NOT coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
+                         AND regexp_matches(body, '^\\s*\\{{'), false) THEN 'not_json'
+       WHEN NOT ((json_type(body, '$.list') IS NULL OR json_type(body, '$.list') = 'ARRAY')
+                 AND (json_type(body, '$.city') IS NULL OR json_type(body, '$.city') = 'OBJECT')
+                 AND NOT coalesce(list_bool_or(list_transform(json_extract(body, '$.list[*]'),
+                       lambda x: json_type(x, '$.dt') = 'VARCHAR'
+                                 AND json_extract_string(x, '$.dt') <> '')), false))
+            THEN 'bad_shape'
+       WHEN error IS NOT NULL THEN 'transport' END AS failure
+FROM forecast_responses
+"""
+
+CLASSIFY_SQL = f"""
+SELECT response_id, request_id, city_name, status, failure IS NULL AS usable, failure
+FROM ({CHECKED_FORECASTS_SQL})
+"""
+
+ITEMS_SQL = f"""
+WITH u AS (SELECT response_id, request_id, city_name, city_pos, body,
+                  json_extract(body, '$.list[*]') AS items
+           FROM ({CHECKED_FORECASTS_SQL}) WHERE failure IS NULL),
+e AS (SELECT *, unnest(range(len(items))) AS i FROM u)
+SELECT response_id, request_id, city_name, city_pos, i::BIGINT AS item_pos,
+       CASE WHEN json_type(items[i + 1], '$.dt') IN {_NUMERIC_JSON}
+            THEN trunc(TRY_CAST(json_extract(items[i + 1], '$.dt') AS DOUBLE))::BIGINT END AS dt,
+       TRY_CAST(json_extract(items[i + 1], '$.main.temp') AS DOUBLE) AS temp_celsius,
+       TRY_CAST(json_extract(body, '$.city.id') AS BIGINT) AS city_id
+FROM e
+"""
+
+EXPLODE_SQL = f"SELECT response_id, item_pos, dt, temp_celsius, city_id FROM ({ITEMS_SQL})"
+
+USABLE_ITEMS_SQL = f"""
+SELECT *, to_timestamp(dt) AS forecast_timestamp FROM ({ITEMS_SQL})
+WHERE dt IS NOT NULL AND dt <> 0
+"""
+
+ITEM_FILTER_SQL = f"""
+SELECT response_id, item_pos, dt, forecast_timestamp FROM ({USABLE_ITEMS_SQL})
+"""
+
+EPOCH_TO_TIMESTAMP_SQL = f"""
+SELECT response_id, item_pos, dt, forecast_timestamp AS ts FROM ({USABLE_ITEMS_SQL})
+"""
+
+TIMESTAMP_TO_ISO_SQL = f"""
+SELECT response_id, item_pos,
+       strftime(timezone('UTC', forecast_timestamp), '%Y-%m-%dT%H:%M:%S+00:00') AS iso
+FROM ({USABLE_ITEMS_SQL})
+"""
+
+LAST_RESPONSE_SQL = f"""
+SELECT request_id, city_name, min(city_pos) AS city_pos,
+       arg_max(response_id, city_pos) AS response_id
+FROM ({CHECKED_FORECASTS_SQL})
+WHERE failure IS NULL
+  AND coalesce(list_bool_or(list_transform(json_extract(body, '$.list[*]'),
+        lambda x: json_type(x, '$.dt') IN {_NUMERIC_JSON}
+                  AND trunc(TRY_CAST(json_extract(x, '$.dt') AS DOUBLE)) <> 0)), false)
+GROUP BY request_id, city_name
+"""
+
+CURRENT_USABLE_SQL = """
+(status IS NOT NULL AND status < 400 AND error IS NULL AND coalesce(json_valid(body), false))
+"""
+
+FAILURE_REPORT_SQL = f"""
+WITH f AS (SELECT request_id, failure IS NULL AS usable, status FROM ({CHECKED_FORECASTS_SQL})),
+c AS (SELECT request_id, {CURRENT_USABLE_SQL} AS usable, status FROM current_responses),
+a AS (SELECT * FROM f UNION ALL SELECT * FROM c),
+k AS (SELECT request_id,
+             CASE WHEN usable THEN NULL WHEN status IS NULL THEN 'transport'
+                  WHEN status >= 500 THEN 'server' WHEN status >= 400 THEN 'client'
+                  ELSE 'bad_body' END AS cls FROM a)
+SELECT request_id, endpoint, count(*) AS responses, count(*) FILTER (WHERE cls IS NULL) AS usable,
+       count(*) FILTER (WHERE cls = 'transport') AS transport,
+       count(*) FILTER (WHERE cls = 'client') AS client,
+       count(*) FILTER (WHERE cls = 'server') AS server,
+       count(*) FILTER (WHERE cls = 'bad_body') AS bad_body
+FROM k JOIN ingest_requests USING (request_id) GROUP BY request_id, endpoint
+"""
+
+KEPT_CURRENT_SQL = f"""
+WITH rs AS (SELECT c.* FROM current_responses c
+            WHERE request_id IN (SELECT request_id FROM ingest_requests WHERE endpoint = 'weather')),
+snap AS (SELECT request_id, max(fetched_at) AS snapshot_ts FROM rs GROUP BY 1),
+k AS (SELECT request_id, city_name, min(city_pos) AS city_pos, arg_max(body, city_pos) AS body
+      FROM rs WHERE {CURRENT_USABLE_SQL} GROUP BY 1, 2)
+SELECT request_id, city_name, city_pos, snapshot_ts, body FROM k JOIN snap USING (request_id)
+"""
+
+SNAPSHOT_MAP_SQL = f"""
+SELECT request_id, map_from_entries(list(struct_pack(k := city_name, v := body))) AS snapshot
+FROM ({KEPT_CURRENT_SQL}) GROUP BY request_id
+"""
+
+OBSERVATIONS_SQL = f"""
+SELECT response_id, city_name, fetched_at,
+       to_timestamp(trunc(CAST(json_extract(body, '$.dt') AS DOUBLE))::BIGINT) AS observed_at,
+       CASE WHEN json_type(body, '$.main.temp') IN {_NUMERIC_JSON}
+            THEN CAST(json_extract(body, '$.main.temp') AS DOUBLE) END AS temp_celsius,
+       TRY_CAST(json_extract(body, '$.main.humidity') AS BIGINT) AS humidity_percent,
+       TRY_CAST(json_extract(body, '$.main.pressure') AS BIGINT) AS pressure_hpa,
+       TRY_CAST(json_extract(body, '$.wind.speed') AS DOUBLE) AS wind_speed_m_s,
+       json_extract_string(body, '$.weather[0].main') AS weather_main
+FROM (SELECT * FROM current_responses
+      WHERE status IS NOT NULL AND status < 400 AND error IS NULL
+        AND coalesce(json_valid(body), false)
+        AND regexp_matches(body, '^\\s*\\{{'))
+WHERE json_type(body, '$.dt') IN {_NUMERIC_JSON}
+"""

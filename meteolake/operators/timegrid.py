@@ -121,3 +121,27 @@ def nearest_item_hours(items: DataFrame, ranges: DataFrame, keys: list[str],
             .withColumn("distance_seconds",
                         F.abs(F.col(time_col) - F.col("_k") * F.lit(SECONDS_PER_HOUR)))
             .drop(*drop))
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what the grid
+# queries return; the test suite compares the DataFrame results with it.
+
+DATE_RANGE_BOUNDS_SQL = r"""
+WITH r AS (
+  SELECT request_id,
+         CASE WHEN regexp_full_match(start_date, '\d{1,2}-\d{1,2}-\d{4}')
+              THEN try_strptime(start_date, '%d-%m-%Y') END AS s,
+         CASE WHEN regexp_full_match(end_date, '\d{1,2}-\d{1,2}-\d{4}')
+              THEN try_strptime(end_date, '%d-%m-%Y') END AS e
+  FROM ingest_requests WHERE endpoint = 'forecast')
+SELECT request_id,
+       CASE WHEN s <= e THEN CAST(s AS TIMESTAMPTZ) END AS start_ts,
+       CASE WHEN s <= e THEN CAST(e AS TIMESTAMPTZ) + INTERVAL 86399 SECOND END AS end_ts,
+       coalesce(s <= e, false) AS valid
+FROM r
+"""
+
+HOUR_SPINE_SQL = f"""
+SELECT request_id, unnest(generate_series(start_ts, end_ts, INTERVAL 1 HOUR)) AS hour_ts
+FROM ({DATE_RANGE_BOUNDS_SQL}) WHERE valid
+"""

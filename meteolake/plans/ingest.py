@@ -264,3 +264,51 @@ def current_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Usable current-weather responses flattened into observation rows."""
     return responses.current_observations(_t(spark, lake_dir, "current_responses"))
 
+
+
+# Reference SQL (DuckDB, session zone UTC, tables as views) stating what the forecast
+# ingestion queries return, by brute force: every grid hour against every usable item of
+# the kept response. The test suite compares the DataFrame results with it.
+
+_KEPT = responses.LAST_RESPONSE_SQL
+_SPINE = timegrid.HOUR_SPINE_SQL
+_ITEMS = responses.USABLE_ITEMS_SQL
+
+CITY_HOUR_GRID_SQL = f"""
+SELECT k.request_id, k.city_name, s.hour_ts
+FROM ({_KEPT}) k JOIN ({_SPINE}) s USING (request_id)
+"""
+
+NEAREST_MATCH_SQL = f"""
+SELECT k.request_id, k.city_name, k.city_pos, s.hour_ts, i.item_pos, i.forecast_timestamp,
+       abs(i.dt - epoch(s.hour_ts)::BIGINT) AS distance_seconds, i.city_id, i.temp_celsius
+FROM ({_KEPT}) k JOIN ({_SPINE}) s USING (request_id)
+JOIN ({_ITEMS}) i ON i.response_id = k.response_id
+QUALIFY row_number() OVER (PARTITION BY k.request_id, k.city_name, s.hour_ts
+                           ORDER BY abs(i.dt - epoch(s.hour_ts)::BIGINT), i.item_pos) = 1
+"""
+
+NEAREST_FORECAST_JOIN_SQL = f"""
+SELECT request_id, city_name, hour_ts, item_pos, forecast_timestamp, distance_seconds
+FROM ({NEAREST_MATCH_SQL})
+"""
+
+FORECAST_TO_BRONZE_SQL = f"""
+SELECT request_id, city_name, city_pos, hour_ts AS ingestion_timestamp, forecast_timestamp,
+       item_pos, city_id, temp_celsius
+FROM ({NEAREST_MATCH_SQL})
+"""
+
+REQUEST_COVERAGE_SQL = f"""
+WITH n AS ({citylists.CLEAN_SQL}),
+r AS (SELECT request_id, list_name FROM ingest_requests WHERE endpoint = 'forecast'),
+k AS ({_KEPT}),
+w AS (SELECT r.request_id, n.city_name FROM r LEFT JOIN n USING (list_name))
+SELECT w.request_id, count(w.city_name) AS names, count(DISTINCT w.city_name) AS distinct_names,
+       coalesce((SELECT count(*) FROM k WHERE k.request_id = w.request_id), 0) AS kept,
+       coalesce(list(DISTINCT w.city_name ORDER BY w.city_name)
+                FILTER (WHERE w.city_name IS NOT NULL AND NOT EXISTS (
+                  SELECT 1 FROM k WHERE k.request_id = w.request_id
+                                    AND k.city_name = w.city_name)), []) AS missing
+FROM w GROUP BY w.request_id
+"""
