@@ -51,7 +51,7 @@ def read_city_list_files(spark, path: str) -> DataFrame:
     Each file is read whole so that line numbers follow the file. Lines split on LF; a
     trailing CR stays in the line and is removed by cleaning.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .withColumn("list_name", F.input_file_name()))
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")) \
