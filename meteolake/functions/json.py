@@ -8,7 +8,7 @@ field (SQL NULL) and text from numbers, which a plain cast would blur: casting t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.common import col_of
@@ -16,6 +16,16 @@ from meteolake.functions.common import col_of
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
+    """Add the body parsed into VARIANT as column ``name``, parsed once per row.
+
+    The parse sits in a one-element generator: the optimizer would otherwise inline a
+    projected parse into every predicate pushed below it and parse each body once per
+    predicate.
+    """
+    return df.withColumn(name, F.explode(F.array(F.try_parse_json(F.col(body)))))
+
+
 def parse_body(body) -> Column:
     """Parse text into VARIANT; null when it is not JSON."""
     return F.try_parse_json(col_of(body))

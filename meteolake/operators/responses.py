@@ -8,7 +8,7 @@ never are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import json as J
@@ -50,8 +50,7 @@ def with_forecast_checks(responses: DataFrame) -> DataFrame:
     JSON object whose ``list``, when present, is an array and whose ``city``, when
     present, is an object, and no item has a ``dt`` that is non-empty text.
     """
-    v = J.parse_body(F.col("body"))
-    df = responses.withColumn("_v", v)
+    df = J.with_parsed(responses, "body", "_v")
     v = F.col("_v")
     items = _items(v)
     list_v = J.field(v, "$.list")
@@ -119,6 +118,21 @@ def last_usable_response(responses: DataFrame) -> DataFrame:
                  F.max_by("response_id", "city_pos").alias("response_id")))
 
 
+def keep_last_response_items(items: DataFrame) -> DataFrame:
+    """Usable items of the response each request keeps per exact city name.
+
+    Equivalent to joining ``last_usable_response`` back to the items: only responses with
+    a usable item have rows here, the highest position wins, and ``city_pos`` becomes
+    the lowest position of the name. One window partition holds one name's responses.
+    """
+    by_name = Window.partitionBy("request_id", "city_name")
+    return (items.withColumn("_top", F.max("city_pos").over(by_name))
+            .withColumn("_first", F.min("city_pos").over(by_name))
+            .filter(F.col("city_pos") == F.col("_top"))
+            .withColumn("city_pos", F.col("_first"))
+            .drop("_top", "_first"))
+
+
 def current_usable(responses: DataFrame) -> Column:
     """Current-weather response is usable: status below 400, no error, JSON body."""
     return F.coalesce(
@@ -174,8 +188,7 @@ def request_failure_report(requests: DataFrame, forecast: DataFrame,
 
 def current_observations(responses: DataFrame) -> DataFrame:
     """Usable current-weather responses with a numeric ``dt``, as observation rows."""
-    v = J.parse_body(F.col("body"))
-    parsed = responses.withColumn("_v", v)
+    parsed = J.with_parsed(responses, "body", "_v")
     v = F.col("_v")
     dt = J.field(v, "$.dt")
     usable = F.coalesce(

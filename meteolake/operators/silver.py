@@ -142,6 +142,7 @@ def latest_written_by_key(flat_with_written: DataFrame) -> DataFrame:
 
 __all__ = [
     "PARTITION_COLUMNS",
+    "SILVER_COLUMNS",
     "bronze_to_silver",
     "dedup_by_key",
     "flatten",

@@ -23,16 +23,25 @@ PROBABILITY_BINS = 10
 def forecast_rows(bronze: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Valid flattened Bronze rows with a grid hour, one per distinct raw record.
 
-    ``cluster_by`` hash-partitions on flattened columns before the de-duplication so a
+    Repeats are removed on the raw record alone, with every column a grouping key, so
+    the de-duplication is a hash aggregate with no per-group buffers. ``cluster_by``
+    (flattened column names) hash-partitions the records on those values first, so a
     following aggregation on the same columns needs no second shuffle.
     """
-    flat = silver_ops.flatten(bronze, keep=["file_path", "file_written_at", "metadata", "city",
-                                            "payload"])
-    valid = silver_ops.quality_filter(flat).filter(F.col("ingestion_timestamp").isNotNull())
-    if cluster_by:
-        valid = valid.repartition(*cluster_by)
-    distinct = valid.dropDuplicates(["file_path", "file_written_at", "metadata", "city", "payload"])
-    return distinct.drop("metadata", "city", "payload")
+    raw_cols = ["file_path", "file_written_at", "metadata", "city", "payload"]
+    checked = silver_ops.flatten(bronze.select(*raw_cols), keep=raw_cols)
+    valid = (silver_ops.quality_filter(checked)
+             .filter(F.col("ingestion_timestamp").isNotNull()))
+    keys = list(cluster_by or [])
+    raw = valid.select(*raw_cols, *[F.col(k).alias("_key_" + k) for k in keys])
+    if keys:
+        raw = raw.repartition(*["_key_" + k for k in keys])
+    distinct = raw.dropDuplicates()
+    flat = silver_ops.flatten(distinct, keep=["file_path", "file_written_at",
+                                              *["_key_" + k for k in keys]])
+    return flat.select("file_path", "file_written_at",
+                       *[F.col("_key_" + c).alias(c) if c in keys else F.col(c)
+                         for c in silver_ops.SILVER_COLUMNS])
 
 
 def horizon_gaps(bronze: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:

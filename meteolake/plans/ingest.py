@@ -117,15 +117,16 @@ def matched_forecasts(requests: DataFrame, forecast_responses: DataFrame) -> Dat
 
     Columns: request_id, city_name, city_pos, response_id, hour_ts, item_pos, dt,
     forecast_timestamp, distance_seconds, temp_celsius, city_id, item, city.
+
+    The responses are parsed once. The kept response of a repeated name is chosen with a
+    window over (request_id, city_name), the same partitioning the nearest-time windows
+    use, so the whole match costs one shuffle of the usable items.
     """
     bounds = timegrid.date_range_bounds(requests)
     ranges = timegrid.hour_range(bounds)
-    kept = responses.last_usable_response(forecast_responses)
     items = responses.usable_items(responses.explode_forecast_items(forecast_responses))
-    items = (items.drop("city_pos", "city_name", "request_id")
-             .join(kept, "response_id"))
-    matched = timegrid.nearest_item_hours(items, ranges, ["request_id", "city_name"])
-    return matched
+    kept = responses.keep_last_response_items(items)
+    return timegrid.nearest_item_hours(kept, ranges, ["request_id", "city_name"])
 
 
 def forecast_to_bronze_rows(requests: DataFrame, forecast_responses: DataFrame) -> DataFrame:
