@@ -19,17 +19,31 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return cleaned.withColumn("kind", line_kind("cleaned"))
 
 
-def clean_city_lists(lines: DataFrame) -> DataFrame:
+# Lines per block when numbering a list's usable lines; each block is numbered in one
+# task, so no task ever holds more than this many lines of one list.
+POSITION_BLOCK_LINES = 100_000
+
+
+def clean_city_lists(lines: DataFrame, block_lines: int = POSITION_BLOCK_LINES) -> DataFrame:
     """Usable lines as ``(list_name, city_pos, city_name)``, ``city_pos`` from 0 in file order.
 
-    The position is a row number within each list; a list is one text file of names, so
-    each window partition is one such file.
+    Positions are a distributed row index: usable lines are counted per block of
+    ``block_lines`` line numbers, a running sum over each list's blocks (a small table)
+    gives every block its first position, and lines are numbered within their block.
+    A list of any length is thus spread over many tasks.
     """
-    usable = classify_lines(lines).filter(F.col("kind") == "name")
-    w = Window.partitionBy("list_name").orderBy("line_no")
-    return usable.select(
+    usable = (classify_lines(lines).filter(F.col("kind") == "name")
+              .withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint")))
+    per_block = usable.groupBy("list_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("list_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_block.select("list_name", "_block",
+                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_block = Window.partitionBy("list_name", "_block").orderBy("line_no")
+    numbered = usable.join(offsets, ["list_name", "_block"])
+    return numbered.select(
         "list_name",
-        (F.row_number().over(w) - 1).cast("bigint").alias("city_pos"),
+        (F.col("_offset") + F.row_number().over(in_block) - 1).cast("bigint").alias("city_pos"),
         F.col("cleaned").alias("city_name"))
 
 

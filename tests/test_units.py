@@ -240,3 +240,14 @@ def test_iso_rendering_and_paths(spark):
                   times.bronze_partition_path("t").alias("p")).first()
     assert r.iso == "2024-01-01T03:00:00+00:00"
     assert r.p == "2024/01/01/03/weather_data_20240101_030000.json"
+
+
+def test_list_positions_cross_blocks(spark):
+    names = [("l.txt", i + 1, f"n{i}" if i % 3 else "") for i in range(50)]
+    df = spark.createDataFrame(names, "list_name string, line_no long, line string")
+    small = [(r.city_pos, r.city_name) for r in
+             citylists.clean_city_lists(df, block_lines=7).orderBy("city_pos").collect()]
+    whole = [(r.city_pos, r.city_name) for r in
+             citylists.clean_city_lists(df).orderBy("city_pos").collect()]
+    assert small == whole == [(k, f"n{i}") for k, i in
+                              enumerate(i for i in range(50) if i % 3)]
