@@ -134,3 +134,17 @@ def test_streaming_counts_survive_restart(spark, lake_odd, scratch_dir):
     want = _multiset(best.select("city_name", "b.observed_at", "b.temp_celsius", "b.response_id"),
                      ["city_name", "observed_at", "temp_celsius", "response_id"])
     assert got == want
+
+
+def test_bronze_lines_round_trip_keeps_every_record(spark, lake_small):
+    back = ingest.bronze_lines_roundtrip(spark, lake_small)
+    rows = ingest.forecast_to_bronze(spark, lake_small)
+    got = _multiset(back.select(F.col("metadata.city_name").alias("c"),
+                                F.col("metadata.forecast_timestamp").alias("f"),
+                                F.col("payload.dt").alias("d"), F.col("city.id").alias("i")))
+    want = _multiset(rows.select(
+        F.col("city_name").alias("c"),
+        F.date_format("forecast_timestamp", "yyyy-MM-dd'T'HH:mm:ss+00:00").alias("f"),
+        F.unix_seconds("forecast_timestamp").alias("d"), F.col("city_id").alias("i")))
+    assert got == want
+    assert back.filter(F.col("hour").isNull()).count() == 0
