@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.common import col_of
 
-# Leading or trailing Unicode white space, including tabs, CR and no-break spaces.
-# ``trim`` removes only ASCII spaces, so a regular expression does the stripping.
-_EDGE_SPACE_PATTERN = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Leading or trailing Unicode white space: the characters Python's ``str.isspace``
+# accepts, i.e. ASCII white space, the separators \x1c-\x1f, U+0085 and every Unicode
+# space, line or paragraph separator. ``trim`` removes only ASCII spaces.
+_SPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+_EDGE_SPACE_PATTERN = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 COMMENT_PREFIX = "#"
 

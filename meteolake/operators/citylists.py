@@ -98,7 +98,8 @@ def request_coverage(requests: DataFrame, names: DataFrame, survivors: DataFrame
 
 CLEANED_LINES_SQL = r"""
 SELECT list_name, line_no,
-       regexp_replace(line, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g') AS cleaned
+       regexp_replace(line, '^[\s\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{1C}-\x{1F}\x{85}\p{Z}]+$', '',
+                      'g') AS cleaned
 FROM city_list_lines
 """
 

@@ -251,3 +251,12 @@ def test_list_positions_cross_blocks(spark):
              citylists.clean_city_lists(df).orderBy("city_pos").collect()]
     assert small == whole == [(k, f"n{i}") for k, i in
                               enumerate(i for i in range(50) if i % 3)]
+
+
+def test_line_stripping_matches_python_strip(spark):
+    # Made-up lines exercising every kind of edge white space.
+    raw = [" Oslo ", "\x1cBergen\x1f", "\u0085Molde　", "﻿Skien", "\t\r\n"]
+    df = spark.createDataFrame([(r,) for r in raw], "line string")
+    from meteolake.functions.text import clean_line
+    got = [r.c for r in df.select(clean_line("line").alias("c")).collect()]
+    assert got == [r.strip() for r in raw]
