@@ -21,6 +21,8 @@ from meteolake.session import ensure_utc, join_path, work_dir
 from meteolake.sinks.silver import (
     APPEND,
     OVERWRITE_PARTITIONS,
+    empty_partitions,
+    read_partitions,
     read_silver,
     write_silver,
 )
@@ -129,9 +131,8 @@ def repair_duplicates(spark: SparkSession, silver_dir: str) -> DataFrame:
     counts = (silver.groupBy(*SILVER_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
     dirty = (counts.groupBy(*PARTITION_COLUMNS)
              .agg(F.max("_n").alias("_max")).filter(F.col("_max") > 1)
-             .select(*PARTITION_COLUMNS))
-    repaired = (counts.join(dirty, [counts[c].eqNullSafe(dirty[c]) for c in PARTITION_COLUMNS],
-                            "left_semi")
+             .select(*PARTITION_COLUMNS)).checkpoint(eager=True)
+    repaired = (read_partitions(spark, silver_dir, dirty).dropDuplicates()
                 .select(*SILVER_TABLE_COLUMNS)).checkpoint(eager=True)
     if not repaired.isEmpty():
         write_silver(repaired, silver_dir, OVERWRITE_PARTITIONS)
@@ -157,7 +158,8 @@ def new_silver_rows(bronze: DataFrame) -> DataFrame:
 def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> int:
     """Upsert Bronze into a Silver folder: newest Bronze write wins per city and hour.
 
-    Only the partitions that receive new rows are read and rewritten. Inside them,
+    Only the partitions that receive new rows, or hold an old row of a replaced key, are
+    read and rewritten. Inside them,
     existing rows of a key that has a new row are dropped, the other existing rows stay
     (exact repeats once), and the new rows are added. Running it twice with the same
     input changes nothing.
@@ -165,15 +167,27 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -
     new = new_silver_rows(bronze).checkpoint(eager=True)
     if new.isEmpty():
         return 0
-    touched = new.select(*PARTITION_COLUMNS).distinct()
-    existing = read_silver(spark, silver_dir)
-    in_touched = existing.join(
-        touched, [existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS], "left_semi")
+    # Partitions to rewrite: those receiving new rows, plus any that hold an old row of a
+    # replaced key under partition strings that disagree with its grid hour. Finding the
+    # latter reads only the key and partition columns of Silver.
+    keys = read_silver(spark, silver_dir).select(*SILVER_KEY, *PARTITION_COLUMNS)
+    stale = keys.join(new.select(*SILVER_KEY),
+                      [keys[c].eqNullSafe(new[c]) for c in SILVER_KEY], "left_semi")
+    touched = (new.select(*PARTITION_COLUMNS).unionByName(stale.select(*PARTITION_COLUMNS))
+               .distinct().checkpoint(eager=True))
+    in_touched = read_partitions(spark, silver_dir, touched)
     kept = in_touched.join(
         new.select(*SILVER_KEY),
         [in_touched[c].eqNullSafe(new[c]) for c in SILVER_KEY], "left_anti").dropDuplicates()
     merged = kept.unionByName(new).checkpoint(eager=True)
-    return write_silver(merged, silver_dir, OVERWRITE_PARTITIONS)
+    written = write_silver(merged, silver_dir, OVERWRITE_PARTITIONS)
+    # A partition whose every row was replaced by a row of another hour gets no rows
+    # back, and dynamic overwrite would leave it as it was: clear it explicitly.
+    emptied = touched.join(merged.select(*PARTITION_COLUMNS),
+                           [touched[c].eqNullSafe(merged[c]) for c in PARTITION_COLUMNS],
+                           "left_anti")
+    empty_partitions(spark, silver_dir, emptied)
+    return written
 
 
 def silver_upsert_merge(spark: SparkSession, lake_dir: str) -> DataFrame:

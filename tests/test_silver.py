@@ -78,3 +78,36 @@ def test_valid_plus_rejected_is_input(spark, lake_odd):
     rejected = silver.bronze_quarantine(spark, lake_odd).count()
     total = spark.read.parquet(f"{lake_odd}/bronze_records.parquet").count()
     assert valid + rejected == total
+
+
+def _rows(df):
+    return [tuple(norm(v) for v in r) for r in df.collect()]
+
+
+def test_repair_duplicates_keeps_one_copy_of_each_row(spark, lake_odd):
+    out = silver.silver_repair_duplicates(spark, lake_odd).select(*SILVER_TABLE_COLUMNS)
+    got = _rows(out)
+    _, src = duckdb_rows(lake_odd, "SELECT DISTINCT * FROM silver_forecasts")
+    assert len(got) == len(set(got))
+    assert set(got) == {tuple(norm(v) for v in r) for r in src}
+
+
+def test_upsert_merge_newest_bronze_wins(spark, lake_odd):
+    out = silver.silver_upsert_merge(spark, lake_odd).select(*SILVER_TABLE_COLUMNS)
+    got = _rows(out)
+    _, latest = duckdb_rows(lake_odd, f"""
+        WITH f AS (SELECT file_written_at, {S.FLAT_COLUMNS_SQL} FROM bronze_records),
+        v AS (SELECT * FROM f WHERE {S.VALID_SQL})
+        SELECT * EXCLUDE (file_written_at) FROM v
+        QUALIFY file_written_at = max(file_written_at)
+                OVER (PARTITION BY city_name, ingestion_timestamp)""")
+    new_rows = {tuple(norm(v) for v in r) for r in latest}
+    new_keys = {(r[0], r[3]) for r in new_rows}
+    _, old = duckdb_rows(lake_odd, "SELECT DISTINCT * FROM silver_forecasts")
+    old_kept = {tuple(norm(v) for v in r) for r in old}
+    old_kept = {r for r in old_kept if (r[0], r[3]) not in new_keys}
+    got_new = [r for r in got if (r[0], r[3]) in new_keys]
+    got_old = [r for r in got if (r[0], r[3]) not in new_keys]
+    assert len(got_old) == len(old_kept) and set(got_old) == old_kept
+    assert len(got_new) == len(new_keys)
+    assert all(r[:29] in new_rows for r in got_new)
