@@ -45,6 +45,42 @@ def test_bronze_to_silver_twice_with_overwrite_changes_nothing(spark, lake_odd,
     assert _multiset(read_silver(spark, path)) == first
 
 
+def _partition_files(path):
+    """Data files per partition folder, keyed by the partition values (None for null)."""
+    out = {}
+    for root, _, files in os.walk(path):
+        rel = os.path.relpath(root, path)
+        parts = rel.split(os.sep)
+        if len(parts) != 4:
+            continue
+        key = tuple(None if p.split("=", 1)[1] == "__HIVE_DEFAULT_PARTITION__"
+                    else p.split("=", 1)[1] for p in parts)
+        out[key] = sorted(f for f in files if f.endswith(".parquet"))
+    return out
+
+
+def test_upsert_merge_leaves_other_partitions_and_is_idempotent(spark, lake_odd, scratch_dir):
+    bronze = read_table(spark, lake_odd, "bronze_records")
+    existing = read_table(spark, lake_odd, "silver_forecasts").select(*SILVER_TABLE_COLUMNS)
+    path = f"{scratch_dir}/silver"
+    write_silver(existing.dropDuplicates(), path, APPEND)
+    before = _partition_files(path)
+    new = plans.new_silver_rows(bronze)
+    key_set = {tuple(r) for r in new.select("city_name", "ingestion_timestamp").collect()}
+    touched = {tuple(r) for r in new.select("year", "month", "day", "hour").collect()}
+    touched |= {tuple(r[2:]) for r in read_silver(spark, path).select(
+        "city_name", "ingestion_timestamp", "year", "month", "day", "hour").collect()
+        if (r[0], r[1]) in key_set}
+    plans.merge_into_silver(spark, bronze, path)
+    after = _partition_files(path)
+    untouched = [k for k in before if k not in touched]
+    assert untouched
+    assert all(after.get(k) == before[k] for k in untouched)
+    first = _multiset(read_silver(spark, path))
+    plans.merge_into_silver(spark, bronze, path)
+    assert _multiset(read_silver(spark, path)) == first
+
+
 def test_empty_bronze_writes_nothing_and_has_33_columns(spark, scratch_dir):
     empty = spark.createDataFrame([], BRONZE_TABLE_SCHEMA)
     assert plans.run_bronze_to_silver(empty, f"{scratch_dir}/silver") == 0
