@@ -260,3 +260,17 @@ def test_line_stripping_matches_python_strip(spark):
     from meteolake.functions.text import clean_line
     got = [r.c for r in df.select(clean_line("line").alias("c")).collect()]
     assert got == [r.strip() for r in raw]
+
+
+def test_partition_condition_matches_brute_force(spark):
+    from meteolake.sinks.silver import _partition_condition
+    rows = [("2026", "02", "01", "05"), ("2026", None, "01", "05"), ("20'6", "02", "01", "05"),
+            ("2026", "02", "01", "06"), (None, None, None, None), ("2026", "02", "01", "05")]
+    df = spark.createDataFrame(rows, "year string, month string, day string, hour string")
+    for wanted in ([("2026", "02", "01", "05"), ("2026", None, "01", "05")],
+                   [("20'6", "02", "01", "05"), (None, None, None, None)],
+                   [("2026", "02", "01", "06")]):
+        got = sorted(tuple(str(x) for x in r)
+                     for r in df.filter(_partition_condition(wanted)).collect())
+        expected = sorted(tuple(str(x) for x in r) for r in rows if r in wanted)
+        assert got == expected
