@@ -116,7 +116,7 @@ def train(labelled: DataFrame, *, documents_per_language: int = 1500,
     """Fit the models on about ``documents_per_language`` labelled texts per language.
 
     The texts are chosen by a hash of the text, so reruns agree. As many others calibrate the
-    rejection: the limit of a language lies half a nat above the cross-entropy that one in a
+    rejection: the limit of a language lies one nat above the cross-entropy that one in a
     thousand of its texts exceeds. Rows without text or language are left out.
     """
     rows = (labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
@@ -156,7 +156,7 @@ def train(labelled: DataFrame, *, documents_per_language: int = 1500,
               checked.select(_scorer(model)("text").alias("p")).select("p.*")
               .where("language is not null").groupBy("language")
               .agg(F.percentile_approx("cross_entropy", 0.999, 10000).alias("high")).collect()}
-    model.limits = np.array([limits.get(k, np.inf) + 0.5 for k in languages])
+    model.limits = np.array([limits.get(k, np.inf) + 1.0 for k in languages])
     return model
 
 
