@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.staging import small_batches
+
 ORDER = 4
 DISCOUNT = 0.75
 ALPHABET = 1000  # letters among which an unseen one is taken to be spread evenly
 UNKNOWN = "und"
-KNOWN_WORDS = 300_000  # scored words that a task remembers at once
+KNOWN_WORDS = 50_000  # scored words that a task remembers at once
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -119,6 +121,7 @@ def train(labelled: DataFrame, *, documents_per_language: int = 1500,
     rejection: the limit of a language lies one nat above the cross-entropy that one in a
     thousand of its texts exceeds. Rows without text or language are left out.
     """
+    small_batches(labelled.sparkSession)
     rows = (labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
             .where("lang is not null and text is not null"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -170,8 +173,8 @@ def _scorer(model: LanguageModel):
         columns = len(model.languages)
         known, values = shared.setdefault("words", ({}, np.zeros((0, columns + 2), np.float32)))
         out = []
-        for start in range(0, len(texts), 256):
-            found = [_WORD.findall((t or "").lower()) for t in texts.iloc[start:start + 256]]
+        for start in range(0, len(texts), 64):
+            found = [_WORD.findall((t or "").lower()) for t in texts.iloc[start:start + 64]]
             if len(known) > KNOWN_WORDS:
                 known, values = {}, values[:0]
             before = len(known)

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.staging import small_batches
 from meteolake.llm.termstats import document_frequencies
 from meteolake.llm.words import text_chunks, word_hashes
 
@@ -113,6 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, *,
     ``tokenizer_dir`` holds the rank file of a byte-level BPE vocabulary and defaults to the
     environment variable TOKENIZER_DIR.
     """
+    small_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], ranks_file)
     frequencies = document_frequencies(F.col(text_column), docs, word_terms, TERMS)
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "

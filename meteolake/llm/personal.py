@@ -14,6 +14,8 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.staging import small_batches
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account", "login")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -116,6 +118,7 @@ def redacted(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 
     Overlapping spans become one mark, named for the first. Null texts stay null.
     """
+    small_batches(docs.sparkSession)
     kept = {}
 
     @F.pandas_udf("string")

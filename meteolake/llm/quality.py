@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.staging import small_batches
 from meteolake.llm.termstats import document_frequencies
 from meteolake.llm.words import mix, text_chunks, word_hashes
 
@@ -98,6 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, *, texts_per_label: int = 1500, la
     Term rarity is counted over all of ``docs``. The vectors come from about ``texts_per_label``
     texts of either label (0 and 1), chosen by a hash of id; other labels and null ones are left out.
     """
+    small_batches(docs.sparkSession)
     seen = document_frequencies(F.col(text_column), docs, lambda c: (found for found, _ in term_counts(c)), BUCKETS)
     idf = np.log((seen[BUCKETS] + 1) / (seen[:BUCKETS] + 1)).astype(np.float32) + 0.1
     known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label"))

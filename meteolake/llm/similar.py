@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
-from meteolake.llm.staging import keep_possible, staged
+from meteolake.llm.staging import keep_possible, small_batches, staged
 from meteolake.llm.words import mix, shingles, text_chunks, word_hashes
 
 BLOCK_SETS = 1000
@@ -111,6 +111,7 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
     keep a null ``component_id`` unless a similar row has an id. Repeated rows each return.
     Only the id and text columns are read, so further columns cannot clash.
     """
+    small_batches(docs.sparkSession)
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                          F.col(text_column).alias("text"))
     edges = band_edges(min_percent)
@@ -122,7 +123,7 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(code, pa.int64())],
                                   ["doc_id", "n_shingles", "content"])
 
-    def sketch(batches):
+    def sketch(batches, pack=_lanes):
         seen = set()  # one task sends each repeated content once
         for batch in batches:
             codes, keys = [], []
@@ -131,11 +132,11 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
                     seen.add(code)
                     keys.append(lane_keys(found, min_percent, edges))
                     codes.append(np.full(len(keys[-1]), code))
-                if sum(map(len, keys[-1:])) and len(keys) >= 500:
-                    yield _batch(codes, keys)
-                    codes, keys = [], []
             if keys:
-                yield _batch(codes, keys)
+                yield pack(np.concatenate(codes), np.concatenate(keys))
+
+    def sketch_ends(batches):
+        return sketch(batches, _lane_ends)
 
     def collect_sets(batches):
         seen = set()
@@ -154,8 +155,12 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
     contents = (described.where("n_shingles > 0").groupBy("content")
                 .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
 
-    lanes = source.select("doc_id", "text").mapInArrow(sketch, "content long, lane long")
-    shared = staged(lanes.groupBy("lane").agg(F.min("content").alias("hub"), F.max("content").alias("other"))
+    lanes = source.mapInArrow(sketch, "content long, lane long")
+    # Nearly all lanes differ, so a hash table before the shuffle would only fill memory; tasks
+    # thin out the frequent ones themselves. More partitions keep the tables behind it small.
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = staged(source.mapInArrow(sketch_ends, "content long, lane long").repartition(parts, "lane")
+                    .groupBy("lane").agg(F.min("content").alias("hub"), F.max("content").alias("other"))
                     .where("hub < other").select("lane", "hub"), "shared-lanes")
     members = staged(keep_possible(lanes, "lane", shared, "lane").join(shared, "lane")
                      .select("hub", "content").distinct().join(contents, "content"), "lane-groups")
@@ -192,8 +197,17 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
                     .alias("component_id")))
 
 
-def _batch(codes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch([np.concatenate(codes), np.concatenate(keys)], ["content", "lane"])
+def _lanes(codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([codes, keys], ["content", "lane"])
+
+
+def _lane_ends(codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Of each lane only the smallest and the largest content, which show whether it is shared."""
+    order = np.lexsort((codes, keys))
+    codes, keys = codes[order], keys[order]
+    change = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+    ends = change[:-1] | change[1:]
+    return _lanes(codes[ends], keys[ends])
 
 
 def one_per_group(docs: DataFrame, **options) -> DataFrame:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.session import work_dir
 
 SLOTS = 1 << 17
+TEXTS_PER_BATCH = "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python tasks in batches small enough for long ones.
+
+    Spark's default of 10,000 rows suits numbers; of whole documents it fills memory in the
+    executor and again in the Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
