@@ -23,18 +23,25 @@ def with_parsed(df: DataFrame, body: str, name: str) -> DataFrame:
     projected parse into every predicate pushed below it and parse each body once per
     predicate.
     """
-    return df.withColumn(name, F.explode(F.array(F.try_parse_json(F.col(body)))))
+    return df.withColumn(name, F.explode(F.array(parse_body(F.col(body)))))
 
 
 def parse_body(body) -> Column:
-    """Parse text into VARIANT; null when it is not JSON."""
-    return F.try_parse_json(col_of(body))
+    """Parse text into VARIANT; null unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value. As the first of two elements of an array, a
+    value with anything behind it no longer parses, or has no ``"end"`` right after it.
+    """
+    both = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), col_of(body), F.lit(',"end"]'))), "$", "array<variant>")
+    end = F.try_variant_get(F.try_element_at(both, F.lit(2)), "$", "string")
+    return F.when((F.size(both) == 2) & (end == "end"), F.try_element_at(both, F.lit(1)))
 
 
 def is_json_object_text(body) -> Column:
     """True when the text is JSON whose top level is an object."""
     b = col_of(body)
-    return F.coalesce(F.try_parse_json(b).isNotNull() & b.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(parse_body(b).isNotNull() & b.rlike(r"^\s*\{"), F.lit(False))
 
 
 def field(v, path: str, type_name: str | None = None) -> Column:

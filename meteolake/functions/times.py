@@ -14,11 +14,11 @@ from meteolake.functions.common import col_of
 
 # ISO-8601 instants accepted in Bronze: date, 'T' or one space, time, optional fraction,
 # then 'Z', '+HH:MM', '-HH:MM' or nothing (meaning UTC).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Day-first request dates: day and month of one or two digits, a four-digit year.
-DAY_FIRST_DATE_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}$"
+DAY_FIRST_DATE_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}\z"
 DAY_FIRST_DATE_FORMAT = "d-M-yyyy"
 
 # Text forms written into Bronze.
@@ -28,6 +28,9 @@ BRONZE_HOUR_DIR_FORMAT = "yyyy/MM/dd/HH"
 BRONZE_FILE_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
 SECONDS_PER_HOUR = 3600
+# Epoch seconds of the years 1 to 9999, the range of calendar times.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
 SECONDS_PER_DAY = 86400
 
 
@@ -58,8 +61,12 @@ def iso_to_timestamp(text) -> Column:
 
 
 def epoch_to_timestamp(seconds) -> Column:
-    """Epoch seconds (negative values lie before 1970) to an instant."""
-    return F.timestamp_seconds(col_of(seconds).cast("bigint"))
+    """Epoch seconds (negative values lie before 1970) to an instant.
+
+    Seconds outside the years 1 to 9999 give null.
+    """
+    s = col_of(seconds).cast("bigint")
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(s))
 
 
 def timestamp_to_iso(ts) -> Column:

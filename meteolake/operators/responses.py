@@ -2,8 +2,8 @@
 
 Bodies are parsed once into VARIANT. Checks on the body's shape, on each item's ``dt``
 and on the city object are built-in expressions over that VARIANT, so classification
-and unnesting stay inside the JVM. Only keys and small values are shuffled; the bodies
-never are.
+and unnesting stay inside the JVM. Forecast bodies are never shuffled; the small
+current-weather bodies are, to the name that keeps them.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def with_forecast_checks(responses: DataFrame) -> DataFrame:
 
     A response is usable when its status is below 400, there is no error, the body is a
     JSON object whose ``list``, when present, is an array and whose ``city``, when
-    present, is an object, and no item has a ``dt`` that is non-empty text.
+    present, is an object, and no item has a ``dt`` that is non-empty text or lies beyond
+    any calendar time.
     """
     df = J.with_parsed(responses, "body", "_v")
     v = F.col("_v")
@@ -57,8 +58,9 @@ def with_forecast_checks(responses: DataFrame) -> DataFrame:
     city_v = J.field(v, "$.city")
     list_ok = list_v.isNull() | items.isNotNull()
     city_ok = city_v.isNull() | J.kind(city_v).startswith("OBJECT")
-    text_dt = F.exists(items, lambda x: J.is_nonempty_text(_item_dt(x)))
-    shape_ok = list_ok & city_ok & ~F.coalesce(text_dt, F.lit(False))
+    bad_dt = F.exists(items, lambda x: J.is_nonempty_text(_item_dt(x)) | F.coalesce(
+        J.is_numeric(_item_dt(x)) & epoch_to_timestamp(J.numeric_as_long(_item_dt(x))).isNull(), F.lit(False)))
+    shape_ok = list_ok & city_ok & ~F.coalesce(bad_dt, F.lit(False))
     is_object = F.coalesce(v.isNotNull() & F.col("body").rlike(r"^\s*\{"), F.lit(False))
     status = F.col("status")
     failure = (F.when(status.isNull(), F.lit(FAIL_TRANSPORT))
@@ -115,7 +117,7 @@ def last_usable_response(responses: DataFrame) -> DataFrame:
     checked = with_forecast_checks(responses).filter(F.col("has_usable_item"))
     return (checked.groupBy("request_id", "city_name")
             .agg(F.min("city_pos").alias("city_pos"),
-                 F.max_by("response_id", "city_pos").alias("response_id")))
+                 F.max_by("response_id", F.struct("city_pos", "response_id")).alias("response_id")))
 
 
 def keep_last_response_items(items: DataFrame) -> DataFrame:
@@ -123,12 +125,12 @@ def keep_last_response_items(items: DataFrame) -> DataFrame:
 
     Equivalent to joining ``last_usable_response`` back to the items: only responses with
     a usable item have rows here, the highest position wins, and ``city_pos`` becomes
-    the lowest position of the name. One window partition holds one name's responses.
+    the lowest position of the name. Equal positions go to the higher ``response_id``. One window partition holds one name's responses.
     """
     by_name = Window.partitionBy("request_id", "city_name")
-    return (items.withColumn("_top", F.max("city_pos").over(by_name))
+    return (items.withColumn("_top", F.max(F.struct("city_pos", "response_id")).over(by_name))
             .withColumn("_first", F.min("city_pos").over(by_name))
-            .filter(F.col("city_pos") == F.col("_top"))
+            .filter(F.struct("city_pos", "response_id") == F.col("_top"))
             .withColumn("city_pos", F.col("_first"))
             .drop("_top", "_first"))
 
@@ -154,7 +156,7 @@ def kept_current_responses(requests: DataFrame, responses: DataFrame) -> DataFra
     kept = (rs.filter(current_usable(rs))
             .groupBy("request_id", "city_name")
             .agg(F.min("city_pos").alias("city_pos"),
-                 F.max_by("body", "city_pos").alias("body")))
+                 F.max_by("body", F.struct("city_pos", "response_id")).alias("body")))
     return (kept.join(snapshot, "request_id")
             .select("request_id", "city_name", "city_pos", "snapshot_ts", "body"))
 

@@ -131,7 +131,10 @@ def matched_forecasts(requests: DataFrame, forecast_responses: DataFrame) -> Dat
 
 def forecast_to_bronze_rows(requests: DataFrame, forecast_responses: DataFrame) -> DataFrame:
     """One row per surviving city and grid hour of each valid forecast request."""
-    m = matched_forecasts(requests, forecast_responses)
+    return _bronze_rows(matched_forecasts(requests, forecast_responses))
+
+
+def _bronze_rows(m: DataFrame) -> DataFrame:
     return m.select("request_id", "city_name", "city_pos",
                     F.col("hour_ts").alias("ingestion_timestamp"), "forecast_timestamp",
                     "item_pos", "city_id", "temp_celsius")
@@ -152,8 +155,7 @@ def bronze_envelope(spark: SparkSession, lake_dir: str) -> DataFrame:
     return bronze_ops.envelope(m)
 
 
-def _record_documents(requests: DataFrame, forecast_responses: DataFrame) -> DataFrame:
-    m = matched_forecasts(requests, forecast_responses)
+def _record_documents(m: DataFrame) -> DataFrame:
     env = m.select(
         "request_id", "hour_ts", "city_pos",
         bronze_ops.metadata_struct(F.col("city_name"), F.col("hour_ts"),
@@ -167,8 +169,8 @@ def _record_documents(requests: DataFrame, forecast_responses: DataFrame) -> Dat
 
 def bronze_hour_batches(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each request's records of one grid hour as a single JSON array in city order."""
-    docs = _record_documents(_t(spark, lake_dir, "ingest_requests"),
-                             _t(spark, lake_dir, "forecast_responses"))
+    docs = _record_documents(matched_forecasts(_t(spark, lake_dir, "ingest_requests"),
+                                               _t(spark, lake_dir, "forecast_responses")))
     return bronze_ops.hour_batches(docs)
 
 
@@ -180,7 +182,12 @@ def write_forecast_bronze(requests: DataFrame, forecast_responses: DataFrame,
     hour the later one replaces the file whole. Returns one row per written file; the
     files are written when that DataFrame is computed.
     """
-    batches = bronze_ops.hour_batches(_record_documents(requests, forecast_responses))
+    return write_matched_bronze(requests, matched_forecasts(requests, forecast_responses), bronze_root)
+
+
+def write_matched_bronze(requests: DataFrame, matched: DataFrame, bronze_root: str) -> DataFrame:
+    """``write_forecast_bronze`` for forecasts that are matched to their grid hours already."""
+    batches = bronze_ops.hour_batches(_record_documents(matched))
     requested = requests.select("request_id", "requested_at")
     docs = (batches.join(requested, "request_id")
             .withColumn("path", bronze_partition_path(F.col("hour_ts"))))
@@ -195,13 +202,36 @@ def bronze_sink(spark: SparkSession, lake_dir: str) -> DataFrame:
     return report.checkpoint(eager=True)
 
 
+def ingestion_reports(requests: DataFrame, forecast_responses: DataFrame) -> dict[str, DataFrame]:
+    """What a forecast ingestion leaves out, and why.
+
+    ``rejected_requests``: requests whose dates form no valid range. ``failed_responses``: how
+    many responses of each request failed, by failure, HTTP status and error class. Of an error
+    only the class before the first colon is kept, so no URL or key gets into a report.
+    """
+    bounds = timegrid.date_range_bounds(requests)
+    failed = responses.with_forecast_checks(forecast_responses).where("not usable")
+    return {
+        "rejected_requests": (requests.join(bounds.where("not valid").select("request_id"), "request_id")
+                              .select("request_id", "start_date", "end_date")),
+        "failed_responses": (failed.groupBy("request_id", "failure", "status",
+                                            F.substring_index("error", ":", 1).alias("error_class"))
+                             .agg(F.count(F.lit(1)).alias("responses")))}
+
+
 def forecast_to_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Replayed forecast responses to Bronze: written as hourly files, rows returned."""
+    """Replayed forecast responses to Bronze: hourly files and reports written, rows returned.
+
+    The match is computed once and kept in the shared checkpoint folder for both uses.
+    """
     requests = _t(spark, lake_dir, "ingest_requests")
     forecast = _t(spark, lake_dir, "forecast_responses")
-    root = join_path(work_dir(spark, "bronze"), "bronze")
-    write_forecast_bronze(requests, forecast, root).checkpoint(eager=True)
-    return forecast_to_bronze_rows(requests, forecast)
+    root = work_dir(spark, "bronze")
+    for name, report in ingestion_reports(requests, forecast).items():
+        report.write.parquet(join_path(root, name))
+    matched = matched_forecasts(requests, forecast).checkpoint(eager=True)
+    write_matched_bronze(requests, matched, join_path(root, "bronze")).checkpoint(eager=True)
+    return _bronze_rows(matched)
 
 
 # Current weather --------------------------------------------------------------------
@@ -215,6 +245,7 @@ def current_to_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     kept = responses.kept_current_responses(_t(spark, lake_dir, "ingest_requests"),
                                             _t(spark, lake_dir, "current_responses"))
     root = join_path(work_dir(spark, "snapshots"), "current")
+    kept = kept.checkpoint(eager=True)
     write_current_snapshots(kept, root).checkpoint(eager=True)
     return kept
 
@@ -227,7 +258,7 @@ def snapshot_documents(kept: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.array_sort(entries).alias("_e"))
     member = F.transform("_e", lambda e: F.concat(
-        F.regexp_extract(F.to_json(F.array(e["city_name"])), r"^\[(.*)\]$", 1),
+        F.regexp_extract(F.to_json(F.array(e["city_name"])), r"(?s)^\[(.*)\]\z", 1),
         F.lit(":"), e["body"]))
     return per_request.select(
         "request_id", "snapshot_ts", "records",

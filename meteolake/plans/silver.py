@@ -22,8 +22,10 @@ from meteolake.sinks.silver import (
     APPEND,
     OVERWRITE_PARTITIONS,
     empty_partitions,
+    partition_values,
     read_partitions,
     read_silver,
+    read_silver_if_any,
     write_silver,
 )
 from meteolake.sources.tables import read_table
@@ -85,15 +87,7 @@ def bronze_to_silver(spark: SparkSession, lake_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = join_path(work_dir(spark, "silver"), "silver")
     run_bronze_to_silver(_bronze(spark, lake_dir), out)
-    return _read_or_empty(spark, out)
-
-
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    from meteolake.schemas import SILVER_SCHEMA
-    try:
-        return read_silver(spark, path)
-    except Exception:
-        return spark.createDataFrame([], SILVER_SCHEMA)
+    return read_silver_if_any(spark, out)
 
 
 def silver_valid_count(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -180,12 +174,13 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -
         new.select(*SILVER_KEY),
         [in_touched[c].eqNullSafe(new[c]) for c in SILVER_KEY], "left_anti").dropDuplicates()
     merged = kept.unionByName(new).checkpoint(eager=True)
-    written = write_silver(merged, silver_dir, OVERWRITE_PARTITIONS)
     # A partition whose every row was replaced by a row of another hour gets no rows
     # back, and dynamic overwrite would leave it as it was: clear it explicitly.
     emptied = touched.join(merged.select(*PARTITION_COLUMNS),
                            [touched[c].eqNullSafe(merged[c]) for c in PARTITION_COLUMNS],
-                           "left_anti")
+                           "left_anti").checkpoint(eager=True)
+    partition_values(emptied)  # raises before anything is written
+    written = write_silver(merged, silver_dir, OVERWRITE_PARTITIONS)
     empty_partitions(spark, silver_dir, emptied)
     return written
 

@@ -20,13 +20,20 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session time zone to UTC and return the session.
+
+    Of repeated keys in a JSON object the last one counts, as in most JSON parsers.
+    """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, made locally only when unset."""
+    """The shared checkpoint folder; made only when unset, and only in local mode.
+
+    On a cluster a folder made here would exist on one machine only.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -34,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.sparkContext.master
+        if not is_local(master):
+            raise ValueError(f"spark.checkpoint.dir must name a shared folder on master {master}")
         root = tempfile.mkdtemp(prefix="meteolake-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:
@@ -49,6 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def is_local(master: str) -> bool:
+    """True when driver and tasks run in one process (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark)

@@ -20,6 +20,16 @@ from pyspark.sql import DataFrame
 WRITE_REPORT_SCHEMA = "request_id bigint, path string, records bigint"
 
 
+def qualified(root: str, default_fs: str) -> str:
+    """A root with the scheme that PyArrow knows; a bare path lies on the default file system."""
+    if "://" not in root and not root.startswith("file:"):
+        if default_fs.startswith("file:"):
+            return root
+        root = default_fs.rstrip("/") + "/" + root.lstrip("/")
+    scheme, colon, rest = root.partition("://")
+    return "s3://" + rest if colon and scheme in ("s3a", "s3n") else root
+
+
 def _filesystem(root: str):
     from pyarrow import fs as pafs
     if "://" in root and not root.startswith("file://"):
@@ -60,6 +70,8 @@ def write_documents(documents: DataFrame, root: str, order_by: list[str]) -> Dat
     one wins. The returned DataFrame is lazy: the files are written when it is computed,
     once per action; writing the same documents again is harmless.
     """
+    hadoop = documents.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    root = qualified(root, hadoop.get("fs.defaultFS", "file:///"))
     arranged = (documents.select("request_id", "path", "records", "document", *order_by)
                 .repartition("path")
                 .sortWithinPartitions("path", *order_by)
