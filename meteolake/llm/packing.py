@@ -1,7 +1,8 @@
 """Pack tokenised documents into training sequences together with lexically similar ones.
 
-Documents are indexed in shards: those that one task reads one after another, up to a number of
-tokens. Within a shard a BM25 inverted index returns, for the document that opens a window, the
+Documents are first sorted by the terms that weigh most in them, over the whole table, so that
+similar ones lie close together wherever they were stored. They are then indexed in shards:
+neighbours in that order, up to a number of tokens. Within a shard a BM25 inverted index returns, for the document that opens a window, the
 unused documents most like it; they fill the window one by one. A document that crosses the
 window's end continues in the next one and opens it. So windows are full, and what is left at the
 end of a shard is cut into powers of two, which need no padding either.
@@ -12,11 +13,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.staging import small_batches
@@ -28,6 +30,9 @@ SHARD_TOKENS = 2_000_000
 TERMS = 1 << 16
 QUERY_TERMS = 12
 END_OF_TEXT = 1
+SALTS = 1 << 15
+BYTES_PER_TOKEN = 4
+SAMPLES_PER_PART = 20
 
 
 def word_terms(column: pa.Array) -> Iterator[np.ndarray]:
@@ -38,6 +43,66 @@ def word_terms(column: pa.Array) -> Iterator[np.ndarray]:
         yield text * TERMS + (words >> np.uint64(48)).astype(np.int64)
 
 
+def content_keys(column: pa.Array, frequencies: np.ndarray) -> np.ndarray:
+    """48 bits for every text: three of its four heaviest terms, those of most texts in front.
+
+    In a fixed order of terms, texts with the same heavy terms agree on the first one, whichever
+    weighs most in each. Terms of a single text bring nothing together and do not count. The
+    weight is that of BM25 without the text's length, so it does not depend on other texts.
+    """
+    n, texts = max(frequencies[TERMS], 1), frequencies[:TERMS]
+    idf = np.where(texts > 1, np.log1p((n - texts + 0.5).clip(0.5) / (texts + 0.5)), 0)
+    place = np.argsort(np.argsort(-texts, kind="stable"))
+    heavy = np.full((4, len(column)), TERMS - 1)
+    for found in word_terms(column):
+        if not len(found):
+            continue
+        pair, count = np.unique(found, return_counts=True)
+        text, term = np.divmod(pair, TERMS)
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        weight = (idf[term] * count / (count + 1.2) * (1 << 24)).astype(np.int64) * TERMS + place[term]
+        for row in heavy:
+            top = np.maximum.reduceat(weight, first)
+            row[text[first]] = np.where(top >= TERMS, top % TERMS, TERMS - 1)
+            weight[weight == np.repeat(top, np.diff(first, append=len(weight)))] = 0
+    heavy.sort(axis=0)
+    return (heavy[0] * TERMS + heavy[1]) * TERMS + heavy[2]
+
+
+def sorted_by_content(docs: DataFrame, frequencies: np.ndarray, part_bytes: int) -> DataFrame:
+    """``doc_id, text`` in partitions of about ``part_bytes``, sorted by heavy terms.
+
+    Where many texts have the same first term, the next ones part them, and copies are parted by
+    a hash of their id; so no partition grows with a frequent term or text. The bounds come from a
+    sample chosen by a hash, hence the result does not depend on how ``docs`` is partitioned.
+    """
+    @F.arrow_udf("long")
+    def terms(text: pa.Array) -> pa.Array:
+        return pa.array(content_keys(text, frequencies))
+
+    def key() -> Column:
+        return terms("text") * SALTS + F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))
+
+    rate = min(1.0, 5000 / max(frequencies[TERMS], 1) + 0.005)
+    draw = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.lit(1)), F.lit(1 << 30))
+    sample = (docs.where(draw < int(rate * (1 << 30)))
+              .select(key().alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).toArrow())
+    keys, sizes = (sample[c].to_numpy().astype(np.int64) for c in ("key", "size"))
+    order = np.argsort(keys)
+    ends = np.cumsum(sizes[order] + 1)
+    parts = int(ends[-1] / rate / part_bytes) + 1 if len(ends) else 1
+    parts = max(1, min(parts, len(keys) // SAMPLES_PER_PART))
+    bounds = keys[order][np.searchsorted(ends, ends[-1] * np.arange(1, parts) / parts)] if parts > 1 else keys[:0]
+
+    @F.arrow_udf("int")
+    def part(key: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, key.to_numpy(zero_copy_only=False), "right").astype(np.int32))
+
+    return (docs.withColumn("key", key()).withColumn("part", part("key"))
+            .repartitionById(parts, F.col("part")).sortWithinPartitions("key", "doc_id", "text")
+            .select("doc_id", "text"))
+
+
 class Bm25Index:
     """Inverted index of one shard: for each term the documents and their BM25 weights."""
 
@@ -109,14 +174,15 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, *,
     (of the ids as little-endian unsigned 32-bit numbers)``, doc_tokens, sequence_id, offset``
     (place in the sequence) and, with ``with_tokens``, ``tokens``. A document is its token ids and
     an end mark; null and empty texts consist of the mark alone. Repeated rows are packed
-    repeatedly. Nothing is shuffled, and a task holds one shard at a time.
+    repeatedly. The texts are shuffled once, and a task holds one shard at a time.
 
     ``tokenizer_dir`` holds the rank file of a byte-level BPE vocabulary and defaults to the
     environment variable TOKENIZER_DIR.
     """
     small_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], ranks_file)
-    frequencies = document_frequencies(F.col(text_column), docs, word_terms, TERMS)
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    frequencies = document_frequencies(F.col("text"), docs, word_terms, TERMS)
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long" + (", tokens array<int>" if with_tokens else ""))
 
@@ -146,10 +212,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, *,
         if ids:
             yield shard()
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.col(text_column).alias("text")).mapInArrow(pack, schema)
+    return sorted_by_content(docs, frequencies, shard_tokens * BYTES_PER_TOKEN).mapInArrow(pack, schema)
 
 
+@cache
 def _encoder(path: str):
     """text -> token ids as an array, for a file of base64 tokens and their ranks."""
     import base64

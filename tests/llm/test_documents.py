@@ -206,6 +206,26 @@ def test_packing_places_every_token_once(docs):
         assert starts == Counter(dict.fromkeys(range(len(ids)), copies))
 
 
+def test_packing_brings_similar_documents_together(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = random.Random(4)
+    subjects = [["".join(rng.choices(SYLLABLES, k=5)) for _ in range(5)] for _ in range(40)]
+    rows = [(copy * 40 + i, " ".join(rng.choices(subject, k=60) + rng.choices(SYLLABLES, k=60)))
+            for copy in range(10) for i, subject in enumerate(subjects)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = frame.repartitionByRange(10, "doc_id")  # every partition holds one document of each subject
+    packed = packing.pack_documents(apart, folder, shard_tokens=20_000).collect()
+    windows = defaultdict(set)
+    for r in packed:
+        windows[r["sequence_id"]].add(r["doc_id"])
+    together = {a for w in windows.values() for a in w for b in w if a != b and a % 40 == b % 40}
+    assert len(together) > 0.8 * len(rows)
+    again = packing.pack_documents(frame.repartition(3), folder, shard_tokens=20_000).collect()
+    assert sorted(map(str, again)) == sorted(map(str, packed))
+
+
 def test_url_rules_and_verdicts(spark):
     rows = ["http://A.Net/x", "https://www.example.net/en/1", "http://example.com/de/", "http://m.example.com/de",
             "http://x.org/fr/1?u=http://b.net/", None, "no scheme", "http://", "http://net?x", "http://notnet.com/\n#a",
