@@ -122,19 +122,24 @@ class Bm25Index:
         self.starts = np.searchsorted(term[order], np.arange(TERMS + 1))
         self.n_docs = n_docs
 
-    def neighbours(self, doc: int) -> np.ndarray:
-        """Documents that share one of the heaviest terms of ``doc``, best first."""
+    def neighbours(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with ``doc``; those that share a heavy one come first.
+
+        Its terms are looked up from the heaviest down, ``QUERY_TERMS`` at first and then twice as
+        many each time, as far as the caller asks for more. Each lookup yields its best first.
+        """
         own = slice(self.first[doc], self.first[doc + 1])
-        terms = self.terms[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.weights[own], -QUERY_TERMS)[-QUERY_TERMS:]]
-        if not len(terms):
-            return np.empty(0, np.int64)
-        posts = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        docs = np.concatenate([self.docs[p] for p in posts])
-        score = np.bincount(docs, np.concatenate([self.scores[p] for p in posts]))
-        docs = np.flatnonzero(score)
-        return docs[np.argsort(-score[docs], kind="stable")]
+        terms = self.terms[own][np.argsort(-self.weights[own], kind="stable")]
+        start, end = 0, QUERY_TERMS
+        while start < len(terms):
+            posts = [slice(self.starts[t], self.starts[t + 1]) for t in terms[start:end]]
+            docs = np.concatenate([self.docs[p] for p in posts])
+            score = np.bincount(docs, np.concatenate([self.scores[p] for p in posts]))
+            docs = np.flatnonzero((score > 0) & unused[:len(score)])
+            for other in docs[np.argsort(-score[docs], kind="stable")].tolist():
+                if unused[other]:
+                    yield other
+            start, end = end, 3 * end - 2 * start
 
 
 def reading_order(index: Bm25Index, sizes: np.ndarray) -> np.ndarray:
@@ -151,8 +156,8 @@ def reading_order(index: Bm25Index, sizes: np.ndarray) -> np.ndarray:
             filled += sizes[current]
             if filled >= WINDOW or len(order) == 1:  # this document opens the next window
                 filled %= WINDOW
-                alike = iter(index.neighbours(current))
-            current = next((int(d) for d in alike if unused[d]), None)
+                alike = index.neighbours(current, unused)
+            current = next(alike, None)
         filled = WINDOW  # nothing alike is left: the next document looks for its own neighbours
     return np.array(order, np.int64)
 

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,15 @@ def test_packing_brings_similar_documents_together(spark):
     assert sorted(map(str, again)) == sorted(map(str, packed))
 
 
+def test_packing_looks_up_all_terms_of_a_document():
+    own, shared = np.arange(40), 50
+    found = np.concatenate([own, [shared, packing.TERMS + 60, 2 * packing.TERMS + shared]])
+    frequencies = np.ones(packing.TERMS + 1, np.int64)
+    frequencies[[shared, -1]] = 50, 100  # the only shared term is the lightest
+    index = packing.Bm25Index(found, 3, frequencies)
+    assert packing.reading_order(index, np.array([10, 10, 10])).tolist() == [0, 2, 1]
+
+
 def test_url_rules_and_verdicts(spark):
     rows = ["http://A.Net/x", "https://www.example.net/en/1", "http://example.com/de/", "http://m.example.com/de",
             "http://x.org/fr/1?u=http://b.net/", None, "no scheme", "http://", "http://net?x", "http://notnet.com/\n#a",
