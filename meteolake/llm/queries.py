@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm import (innerproduct, language, licenses, mixing, neighbours, packing, personal, quality,
                            similar, urls)
+from meteolake.llm.urllabels import labelled_addresses
 from meteolake.sources.tables import read_table
 
 
@@ -45,7 +46,7 @@ def source_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Allow or block every crawled page by its address."""
-    return urls.judge(read_table(spark, lake_dir, "pages"))
+    return urls.judge(read_table(spark, lake_dir, "pages"), labelled=labelled_addresses(spark))
 
 
 def license_mentions(spark: SparkSession, lake_dir: str) -> DataFrame:

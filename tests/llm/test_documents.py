@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.llm import language, licenses, mixing, packing, personal, quality, similar, urls
+from meteolake.llm import language, licenses, mixing, packing, personal, quality, queries, similar, urls
+from meteolake.llm.urllabels import labelled_addresses
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = ["ka", "lo", "mi", "ru", "te", "so", "ban", "dir", "fen", "gul"]
@@ -249,6 +250,21 @@ def test_url_rules_and_verdicts(spark):
     assert {r["verdict"] for r in got.values()} <= {"allow", "block"}
 
 
+def test_urls_without_a_rule_are_judged_by_their_names(spark, scratch_dir):
+    # Made-up addresses; none of their hosts is in the labelled table.
+    bad = ["http://www.grand-casino-nights.com/en/1", "https://pokerpalace.org/de/2", "http://discount-pills.example.com/es/3",
+           "https://m.football-bets.example.com/en/4", "http://xxx-videos.info/fr/5", "https://payday-loans-today.com/6"]
+    clean = ["http://tulmora.example.com/fr/1", "https://blog.vendrake.example.com/es/2", "http://village-school.org/en/3",
+             "https://www.mountain-weather.com/de/4", "http://citylibrary.info/es/5.html", "https://m.ostrelin.example.org/en/6"]
+    known = {r["url"].split("/")[2] for r in labelled_addresses(spark).collect()}
+    assert not known & {u.split("/")[2] for u in bad + clean}
+    pages = spark.createDataFrame(list(enumerate(bad + clean)), "page_id long, url string")
+    pages.write.parquet(os.path.join(scratch_dir, "pages.parquet"))
+    got = {r["page_id"]: r for r in queries.url_verdicts(spark, scratch_dir).collect()}
+    assert all(r["rule"] is None for r in got.values())
+    assert [got[i]["verdict"] for i in range(len(got))] == ["block"] * len(bad) + ["allow"] * len(clean)
+
+
 def test_empty_tables(no_docs, spark):
     assert similar.similar_documents(no_docs).count() == 0
     assert similar.one_per_group(no_docs).count() == 0
