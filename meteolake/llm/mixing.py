@@ -91,15 +91,17 @@ def fair_queue(docs: DataFrame, *, id_column: str = "doc_id", text_column: str =
         .orderBy("finish", "doc_id"))
 
 
-def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                    **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as many times as the queue takes it (rounded).
 
-    Rows that share an id are taken alike, by the mean of what the queue takes of them.
-    Documents without an id or without words are no part of the mix.
+    Rows are told apart by a hash of id and text, so those without an id take part as well. Rows
+    with equal id and text are taken alike, by the mean of what the queue takes of them. Documents
+    without words are no part of the mix.
     """
-    times = (fair_queue(docs, id_column=id_column, **options).where("size > 0 and doc_id is not null")
-             .groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
-             .where("_times > 0").withColumnRenamed("doc_id", "_id"))
-    return (docs.join(times, F.col(id_column) == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[docs[c] for c in docs.columns]))
+    keyed = docs.withColumn("_key", F.xxhash64(id_column, text_column))
+    times = (fair_queue(keyed, id_column="_key", text_column=text_column, **options).where("size > 0")
+             .groupBy(F.col("doc_id").alias("_key"))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0"))
+    return (keyed.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select(*docs.columns))

@@ -123,6 +123,14 @@ def test_mixed_documents_repeat_whole_rows(docs):
     assert mixed.count() > 0
 
 
+def test_mix_holds_documents_without_an_id(spark):
+    rng = random.Random(6)
+    rows = [(i if i % 2 else None, " ".join(sentence(rng, 10)), "en", "s1", 1) for i in range(200)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["text"] for r in mixed} == {r[1] for r in rows}
+    assert abs(len(mixed) - 1.5 * len(rows)) <= 1
+
+
 def test_license_places(spark):
     rows = ["Under the GNU General Public License. GNU general public  license!", "Apache License, Version 2.0",
             "the license of apache", "cc by-nc 4.0 / MIT-License", None, "", "mit licenses", "cc é by"]
