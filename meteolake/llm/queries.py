@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import (innerproduct, language, licenses, mixing, neighbours, packing, personal, quality,
-                           similar, urls)
+from meteolake.llm import (alignment, innerproduct, language, licenses, mixing, nearcopies, neighbours, packing,
+                           personal, quality, similar, urls)
 from meteolake.llm.urllabels import labelled_addresses
 from meteolake.sources.tables import read_table
 
@@ -92,3 +92,16 @@ def personal_data_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal.BASE_KINDS]
     return docs.select("doc_id", *counts, F.sha2(personal.listed(base), 256).alias("base_sha256"),
                        personal.listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return nearcopies.near_duplicate_vectors(read_table(spark, lake_dir, "embeddings"), min_cosine=0.95)
+
+
+def aligned_tokens(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, and how usual those matches are."""
+    aligned = alignment.align_tokenizers(read_table(spark, lake_dir, "documents"))
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.link_frequencies(aligned.withColumn("groups_sha256", written).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
