@@ -46,6 +46,16 @@ def envelope(matched: DataFrame) -> DataFrame:
     )
 
 
+def raw_records(matched: DataFrame) -> DataFrame:
+    """Matched items as ``metadata, city, payload`` with the API's objects as VARIANT.
+
+    Written as JSON they keep fields that no schema here knows.
+    """
+    return matched.select(
+        metadata_struct(F.col("city_name"), F.col("hour_ts"), F.col("forecast_timestamp")).alias("metadata"),
+        F.coalesce("city", F.parse_json(F.lit(EMPTY_OBJECT))).alias("city"), F.col("item").alias("payload"))
+
+
 def record_json(metadata: Column, city_json: Column, payload_json: Column) -> Column:
     """One Bronze record as a JSON object, from metadata and two JSON texts."""
     return F.concat(

@@ -7,6 +7,8 @@ are kept, and repeated names stay repeated: a city's identity is the requested t
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,17 +61,22 @@ def summarize_city_lists(lines: DataFrame) -> DataFrame:
                  .alias("distinct_names")))
 
 
-def read_city_list_files(spark, path: str) -> DataFrame:
+def read_city_list_files(spark, path: str, relative: bool = False) -> DataFrame:
     """Read city-list text files as ``(list_name, line_no, line)``, one row per line.
 
-    Each file is read whole so that line numbers follow the file. Lines split on LF; a
-    trailing CR stays in the line and is removed by cleaning.
+    Each file is read whole so that line numbers follow the file. Lines end with CRLF, LF or
+    CR. ``list_name`` is the file's address or, with ``relative``, its path below the folder
+    ``path``, at any depth.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .withColumn("list_name", F.input_file_name()))
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    files = (spark.read.option("recursiveFileLookup", relative).text(path, wholetext=True)
+             .select("value", F.col("_metadata.file_path").alias("list_name")))
+    if relative:
+        folder = re.escape(path.rstrip("/").rsplit("/", 1)[-1])
+        files = files.withColumn("list_name", F.url_decode(F.regexp_replace(
+            F.regexp_extract("list_name", f"/{folder}/(.*)$", 1), r"\+", "%2B")))
+    body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(body, "\n"))
+        .otherwise(F.split(body, "\r\n|\r|\n"))
     return (files.select("list_name", F.posexplode(lines).alias("_i", "line"))
             .select("list_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from meteolake.functions.times import utc_date
 from meteolake.operators.common import GRID_DAY, silver_analysis_rows
 
 DEFAULT_RANK_DEPTH = 5
@@ -116,6 +118,25 @@ def regional_climate(silver: DataFrame, regions: DataFrame) -> DataFrame:
                       "humidity_mean", "pressure_mean", "wind_mean")
 
 
+CITY_WEATHER_SCHEMA = T.StructType(
+    [T.StructField("city_name", T.StringType()), T.StructField("day", T.DateType()), T.StructField("hours", T.LongType())]
+    + [T.StructField(name, T.DoubleType()) for name in (
+        "temp_min", "temp_max", "temp_mean", "humidity_mean", "wind_mean", "wind_max", "cloud_mean", "pop_mean",
+        "pop_max")])
+
+
+def daily_city_weather(silver: DataFrame) -> DataFrame:
+    """Per city and UTC day: hours, temperature range and mean, humidity, wind, clouds and rain chance."""
+    wind, rain = F.col("wind_speed_m_s"), F.col("precipitation_probability")
+    return (silver.groupBy("city_name", utc_date("ingestion_timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.min("temp_celsius").alias("temp_min"), F.max("temp_celsius").alias("temp_max"),
+                 F.avg("temp_celsius").alias("temp_mean"), F.avg("humidity_percent").alias("humidity_mean"),
+                 F.avg(wind).alias("wind_mean"), F.max(wind).alias("wind_max"),
+                 F.avg("cloud_cover_percent").alias("cloud_mean"),
+                 F.avg(rain).alias("pop_mean"), F.max(rain).alias("pop_max")))
+
+
 # Reference SQL (DuckDB, session zone UTC, tables as views) stating what each Gold query
 # returns; the test suite compares the DataFrame results with it.
 

@@ -38,8 +38,11 @@ def primary_condition(weather) -> tuple[Column, Column]:
     return first.getField("main"), first.getField("description")
 
 
-def flat_columns() -> list[Column]:
-    """The 29 analytical Silver columns as expressions over a Bronze record."""
+def flat_columns(fractions: bool = False) -> list[Column]:
+    """The 29 analytical Silver columns as expressions over a Bronze record.
+
+    With ``fractions`` whole-number columns keep the type they were read with.
+    """
     main, description = primary_condition("payload.weather")
     cols = []
     for name, path, dtype in SILVER_FIELDS:
@@ -50,14 +53,14 @@ def flat_columns() -> list[Column]:
         elif name == "weather_description":
             expr = description
         else:
-            expr = F.col(path).cast(dtype)
+            expr = F.col(path) if fractions else F.col(path).cast(dtype)
         cols.append(expr.alias(name))
     return cols
 
 
-def flatten(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def flatten(bronze: DataFrame, keep: list[str] | tuple[str, ...] = (), fractions: bool = False) -> DataFrame:
     """One flat row per Bronze record; ``keep`` carries extra columns such as file lineage."""
-    return bronze.select(*[F.col(c) for c in keep], *flat_columns())
+    return bronze.select(*[F.col(c) for c in keep], *flat_columns(fractions))
 
 
 def valid_rule() -> Column:

@@ -14,6 +14,7 @@ from meteolake.functions.times import bronze_partition_path
 from meteolake.operators import bronze as bronze_ops
 from meteolake.operators import citylists, responses, timegrid
 from meteolake.session import ensure_utc, join_path, work_dir
+from meteolake.sinks.bronze import read_bronze_lines, write_bronze_lines
 from meteolake.sinks.files import write_documents
 from meteolake.sources.tables import read_table
 
@@ -349,24 +350,12 @@ FROM w GROUP BY w.request_id
 def bronze_lines_roundtrip(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Forecast Bronze written as hour-partitioned JSON Lines and read back.
 
-    Returns the records read from disk with their partition strings; ``city`` and
-    ``payload`` come back typed through the declared Bronze schema.
+    ``city`` and ``payload`` are written as the API sent them, unknown fields included.
+    Returns the records read from disk with their partition strings, typed through the
+    declared Bronze schema.
     """
-    from meteolake.sinks.bronze import read_bronze_lines, write_bronze_lines
     requests = _t(spark, lake_dir, "ingest_requests")
     forecast = _t(spark, lake_dir, "forecast_responses")
-    m = matched_forecasts(requests, forecast)
-    records = m.select(
-        bronze_ops.metadata_struct(F.col("city_name"), F.col("hour_ts"),
-                                   F.col("forecast_timestamp")).alias("metadata"),
-        F.from_json(F.coalesce(F.to_json("city"), F.lit("{}")),
-                    _record_type("city")).alias("city"),
-        F.from_json(F.to_json("item"), _record_type("payload")).alias("payload"))
     root = join_path(work_dir(spark, "bronze-lines"), "bronze")
-    write_bronze_lines(records, root)
+    write_bronze_lines(bronze_ops.raw_records(matched_forecasts(requests, forecast)), root)
     return read_bronze_lines(spark, root)
-
-
-def _record_type(field: str):
-    from meteolake.schemas import BRONZE_RECORD_SCHEMA
-    return BRONZE_RECORD_SCHEMA[field].dataType

@@ -97,6 +97,24 @@ FLAT_SCHEMA = T.StructType([T.StructField(n, t) for n, _, t in SILVER_FIELDS])
 SILVER_SCHEMA = T.StructType(
     list(FLAT_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS])
 
+
+
+def with_fractions(schema: T.StructType) -> T.StructType:
+    """The schema with every whole-number field as a double, at any depth.
+
+    The API may send fractions where only whole numbers are expected; read as bigint they
+    would be lost.
+    """
+    def widened(dtype: T.DataType) -> T.DataType:
+        if isinstance(dtype, T.StructType):
+            return with_fractions(dtype)
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(widened(dtype.elementType), dtype.containsNull)
+        return T.DoubleType() if isinstance(dtype, T.LongType) else dtype
+
+    return T.StructType([T.StructField(f.name, widened(f.dataType), f.nullable) for f in schema])
+
+
 SILVER_TABLE_COLUMNS = SILVER_COLUMNS + PARTITION_COLUMNS
 
 # Key of a Silver row: one row per requested city name and grid hour.

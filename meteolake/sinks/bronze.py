@@ -32,4 +32,5 @@ def read_bronze_lines(spark: SparkSession, root: str,
     """Read the JSON Lines layout with the declared schema; partition strings stay strings."""
     full = T.StructType(list(schema.fields)
                         + [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS])
-    return spark.read.schema(full).option("ignoreMissingFiles", "true").json(root)
+    return (spark.read.schema(full).option("ignoreMissingFiles", "true")
+            .option("allowNonNumericNumbers", "false").json(root))

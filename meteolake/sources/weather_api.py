@@ -17,7 +17,10 @@ server.
 
 from __future__ import annotations
 
+import datetime as dt
+import http.client
 import sys
+import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -37,38 +40,54 @@ FETCH_SCHEMA = ("request_id bigint, city_pos bigint, city_name string, "
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
-class HttpStatusError(Exception):
-    """An HTTP error answer: the status and body are kept, the URL is not."""
-
-    def __init__(self, status: int, body: str):
-        super().__init__(f"HTTP {status}")
-        self.status = status
-        self.body = body
-
-
-def urllib_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
-    """GET with the standard library; HTTP errors come back as (status, body)."""
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-    full = url + "?" + urllib.parse.urlencode(params)
-    try:
-        with urllib.request.urlopen(full, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as e:
-        return e.code, e.read().decode("utf-8", errors="replace")
+class HttpSession:
+    """GET requests over one kept connection per host; HTTP errors come back as (status, body).
 
+    A connection that the server has closed in the meantime is opened again, once per request.
+    """
 
-def _fetcher(path: str, api_key: str, transport: Transport, base_url: str, timeout: float):
+    def __init__(self):
+        self._open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, params: dict, timeout: float) -> tuple[int, str]:
+        parts = urllib.parse.urlsplit(url)
+        host = parts.scheme, parts.netloc
+        kept = host in self._open
+        try:
+            return self._get(host, parts.path, params, timeout)
+        except (http.client.RemoteDisconnected, http.client.CannotSendRequest, ConnectionError):
+            self._drop(host)
+            if not kept:
+                raise
+            return self._get(host, parts.path, params, timeout)
+        except Exception:
+            self._drop(host)
+            raise
+
+    def _get(self, host: tuple[str, str], path: str, params: dict, timeout: float) -> tuple[int, str]:
+        if host not in self._open:
+            kind = http.client.HTTPSConnection if host[0] == "https" else http.client.HTTPConnection
+            self._open[host] = kind(host[1], timeout=timeout)
+        connection = self._open[host]
+        connection.request("GET", path + "?" + urllib.parse.urlencode(params))
+        answer = connection.getresponse()
+        return answer.status, answer.read().decode("utf-8", errors="replace")
+
+    def _drop(self, host: tuple[str, str]) -> None:
+        if host in self._open:
+            self._open.pop(host).close()
+
+
+def _fetcher(path: str, api_key: str, transport: Transport | None, base_url: str, timeout: float):
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import datetime as dt
+        get = transport or HttpSession()
         for pdf in batches:
             out = []
             for request_id, pos, name in zip(pdf["request_id"], pdf["city_pos"], pdf["city_name"]):
                 params = {"q": name, "appid": api_key, "units": UNITS}
                 status, body, error = None, None, None
                 try:
-                    status, body = transport(base_url + path, params, timeout)
+                    status, body = get(base_url + path, params, timeout)
                     if status is not None and status >= 400:
                         kind = "Client" if status < 500 else "Server"
                         error = f"HTTPError: {status} {kind} Error"
@@ -89,12 +108,12 @@ def fetch(names: DataFrame, path: str, api_key: str, transport: Transport | None
           timeout: float = TIMEOUT_SECONDS) -> DataFrame:
     """One response row per ``(request_id, city_pos, city_name)`` row of ``names``.
 
-    ``partitions`` bounds the number of concurrent requests. ``response_id`` is a hash of
-    the request and position, stable across retries.
+    ``partitions`` bounds the number of concurrent requests; by default every core of the
+    cluster fetches. ``response_id`` is a hash of the request and position, stable across
+    retries.
     """
-    transport = transport or urllib_transport
-    spread = names.select("request_id", "city_pos", "city_name")
-    spread = spread.repartition(partitions) if partitions else spread
+    partitions = partitions or names.sparkSession.sparkContext.defaultParallelism
+    spread = names.select("request_id", "city_pos", "city_name").repartition(partitions)
     rows = spread.mapInPandas(_fetcher(path, api_key, transport, base_url, timeout),
                               FETCH_SCHEMA)
     return rows.select(F.xxhash64("request_id", "city_pos").alias("response_id"), "*")

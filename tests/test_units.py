@@ -263,7 +263,7 @@ def test_line_stripping_matches_python_strip(spark):
 
 
 def test_partition_condition_matches_brute_force(spark):
-    from meteolake.sinks.silver import _partition_condition
+    from meteolake.sinks.silver import partition_condition
     rows = [("2026", "02", "01", "05"), ("2026", None, "01", "05"), ("20'6", "02", "01", "05"),
             ("2026", "02", "01", "06"), (None, None, None, None), ("2026", "02", "01", "05")]
     df = spark.createDataFrame(rows, "year string, month string, day string, hour string")
@@ -271,6 +271,6 @@ def test_partition_condition_matches_brute_force(spark):
                    [("20'6", "02", "01", "05"), (None, None, None, None)],
                    [("2026", "02", "01", "06")]):
         got = sorted(tuple(str(x) for x in r)
-                     for r in df.filter(_partition_condition(wanted)).collect())
+                     for r in df.filter(partition_condition(wanted)).collect())
         expected = sorted(tuple(str(x) for x in r) for r in rows if r in wanted)
         assert got == expected
