@@ -64,8 +64,8 @@ def summarize_city_lists(lines: DataFrame) -> DataFrame:
 def read_city_list_files(spark, path: str, relative: bool = False) -> DataFrame:
     """Read city-list text files as ``(list_name, line_no, line)``, one row per line.
 
-    Each file is read whole so that line numbers follow the file. Lines end with CRLF, LF or
-    CR. ``list_name`` is the file's address or, with ``relative``, its path below the folder
+    Each file is read whole so that line numbers follow the file. Lines end with LF or CR; the
+    CR of a CRLF stays in the line and is removed by cleaning. ``list_name`` is the file's address or, with ``relative``, its path below the folder
     ``path``, at any depth.
     """
     files = (spark.read.option("recursiveFileLookup", relative).text(path, wholetext=True)
@@ -74,9 +74,9 @@ def read_city_list_files(spark, path: str, relative: bool = False) -> DataFrame:
         folder = re.escape(path.rstrip("/").rsplit("/", 1)[-1])
         files = files.withColumn("list_name", F.url_decode(F.regexp_replace(
             F.regexp_extract("list_name", f"/{folder}/(.*)$", 1), r"\+", "%2B")))
-    body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)\z", "")
+    body = F.regexp_replace(F.col("value"), r"(\r?\n|\r)\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")) \
-        .otherwise(F.split(body, "\r\n|\r|\n"))
+        .otherwise(F.split(body, "\n|\r(?!\n)"))
     return (files.select("list_name", F.posexplode(lines).alias("_i", "line"))
             .select("list_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
 

@@ -114,7 +114,7 @@ def test_city_lists_to_bronze(spark, runs, scratch_dir):
         with open(os.path.join(lists, name), "w", newline="") as out:
             out.write(text)
     read = read_city_list_files(spark, lists, relative=True).where("list_name = 'a.txt'").orderBy("line_no").collect()
-    assert [r["line"] for r in read] == ["# all", "Aville", "", "  Btown ", "Dville"]
+    assert [r["line"] for r in read] == ["# all", "Aville\r", "", "  Btown ", "Dville"]
 
     root = os.path.join(scratch_dir, "out")
     found = citylists.run_city_lists(requests, lists, citylists.replayed(answers, current), root).collect()
