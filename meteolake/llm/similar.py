@@ -162,8 +162,9 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
     shared = staged(source.mapInArrow(sketch_ends, "content long, lane long").repartition(parts, "lane")
                     .groupBy("lane").agg(F.min("content").alias("hub"), F.max("content").alias("other"))
                     .where("hub < other").select("lane", "hub"), "shared-lanes")
-    members = staged(keep_possible(lanes, "lane", shared, "lane").join(shared, "lane")
-                     .select("hub", "content").distinct().join(contents, "content"), "lane-groups")
+    groups = staged(keep_possible(lanes, "lane", shared, "lane").join(shared, "lane")
+                    .select("hub", "content").distinct(), "lane-groups")
+    members = staged(groups.join(covered_groups(groups), "hub", "left_anti").join(contents, "content"), "members")
 
     blocks = (members.groupBy("hub").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
@@ -197,6 +198,19 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
                     .alias("component_id")))
 
 
+def covered_groups(groups: DataFrame) -> DataFrame:
+    """The hubs of groups that lie wholly within another group, whose comparison covers theirs.
+
+    Near-copies share different lanes in different company, so most of their groups are parts of a
+    larger one. A group is held against the one with the smallest hub among those its own hub is in.
+    That one may be left out in turn, but only for a group that holds all of it.
+    """
+    larger = groups.where("hub < content").groupBy(F.col("content").alias("hub")).agg(F.min("hub").alias("within"))
+    parts = groups.join(larger, "hub")
+    beyond = parts.join(groups.withColumnRenamed("hub", "within"), ["within", "content"], "left_anti")
+    return parts.select("hub").distinct().join(beyond.select("hub"), "hub", "left_anti")
+
+
 def _lanes(codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([codes, keys], ["content", "lane"])
 
