@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import SECONDS_PER_DAY, floor_div
+from meteolake.functions.times import SECONDS_PER_DAY, floor_div, iso_to_timestamp
 from meteolake.operators import silver as silver_ops
 from meteolake.operators.responses import current_observations
 
@@ -84,12 +84,16 @@ def forecast_observation_pairs(bronze: DataFrame, current: DataFrame) -> DataFra
     """Each observation joined to every forecast of its city and hour written before it.
 
     An equi-join on (city_name, hour); the hot city is spread over its hours, and the
-    join side sizes decide between broadcast and shuffle at run time.
+    join side sizes decide between broadcast and shuffle at run time. Bronze is cut down to
+    the observed cities and hours before its repeated records are removed.
     """
-    fc = forecast_rows(bronze).select("city_name", "ingestion_timestamp", "file_written_at",
-                                      "temp_celsius", "precipitation_probability")
     obs = observations_for_verification(current).withColumn(
         "ingestion_timestamp", F.date_trunc("hour", "observed_at"))
+    observed = obs.select(F.col("city_name").alias("_city"), F.col("ingestion_timestamp").alias("_hour"))
+    near = bronze.join(observed, (F.col("metadata.city_name") == F.col("_city"))
+                       & (iso_to_timestamp("metadata.ingestion_timestamp") == F.col("_hour")), "left_semi")
+    fc = forecast_rows(near).select("city_name", "ingestion_timestamp", "file_written_at",
+                                    "temp_celsius", "precipitation_probability")
     pairs = fc.join(obs, ["city_name", "ingestion_timestamp"]) \
         .filter(F.col("file_written_at") <= F.col("observed_at"))
     lead_micros = F.unix_micros("observed_at") - F.unix_micros("file_written_at")
