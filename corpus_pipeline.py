@@ -15,7 +15,7 @@ from meteolake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Drop documents that no language model accepts."""
+    """Drop documents that no language model accepts, and those without a letter."""
     model = language.train(docs)
     return docs.where(language.identify(F.col("text"), model)["accepted"])
 

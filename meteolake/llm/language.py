@@ -4,7 +4,7 @@ Each language gets an interpolated Kneser-Ney model of the letters within words.
 share sorted arrays of packed letter groups, with one column of probabilities per language,
 so a task scores all languages with one binary search per letter group. The language with
 the lowest cross-entropy per letter wins; a text that even its best model finds far less
-likely than any text of that language is rejected.
+likely than texts of that language and length usually are is rejected.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ ORDER = 4
 DISCOUNT = 0.75
 ALPHABET = 1000  # letters among which an unseen one is taken to be spread evenly
 UNKNOWN = "und"
+MARGIN = 0.9  # nats per letter that any text may lie above the median of its language
+SPREADS = 8  # and the usual deviations that it may lie above that
 KNOWN_WORDS = 50_000  # scored words that a task remembers at once
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -38,7 +40,14 @@ class LanguageModel:
     scores: list[np.ndarray] = field(default_factory=list)
     contexts: list[np.ndarray] = field(default_factory=list)
     backoffs: list[np.ndarray] = field(default_factory=list)
-    limits: np.ndarray | None = None
+    centres: np.ndarray | None = None  # median cross-entropy of each language's texts
+    spreads: np.ndarray | None = None  # their median deviation, times the root of the length
+
+    def limits(self, language: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The highest cross-entropy at which a text of some letters still passes as a language."""
+        if self.centres is None:
+            return np.full(len(language), np.inf)
+        return self.centres[language] + MARGIN + SPREADS * self.spreads[language] / np.sqrt(letters)
 
     def log_probabilities(self, groups: np.ndarray, length: int = ORDER) -> np.ndarray:
         """Log-probability of the last letter of each packed group, one column per language."""
@@ -118,8 +127,9 @@ def train(labelled: DataFrame, *, documents_per_language: int = 1500,
     """Fit the models on about ``documents_per_language`` labelled texts per language.
 
     The texts are chosen by a hash of the text, so reruns agree. As many others calibrate the
-    rejection: the limit of a language lies one nat above the cross-entropy that one in a
-    thousand of its texts exceeds. Rows without text or language are left out.
+    rejection through medians, which odd texts don't move: a text may lie ``MARGIN`` above its
+    language's median cross-entropy, and a short one further, as means over few letters vary more.
+    Rows without text or language are left out.
     """
     small_batches(labelled.sparkSession)
     rows = (labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
@@ -155,19 +165,21 @@ def train(labelled: DataFrame, *, documents_per_language: int = 1500,
     model = build_model(languages, grams.lang.to_numpy(np.int64),
                         grams.letters.to_numpy(np.int64).view(np.uint64), grams.n.to_numpy())
     checked = rows.where((draw >= share) & (draw < 2 * share))
-    limits = {r["language"]: r["high"] for r in
-              checked.select(_scorer(model)("text").alias("p")).select("p.*")
-              .where("language is not null").groupBy("language")
-              .agg(F.percentile_approx("cross_entropy", 0.999, 10000).alias("high")).collect()}
-    model.limits = np.array([limits.get(k, np.inf) + 1.0 for k in languages])
+    found = (checked.select(_scorer(model)("text").alias("p")).select("p.*").where("language is not null")
+             .select("language", "cross_entropy", "letters").toPandas())
+    model.centres, model.spreads = np.full((2, len(languages)), np.inf)
+    for lang, texts in found.groupby("language"):
+        centre = texts.cross_entropy.median()
+        model.centres[number[lang]] = centre
+        model.spreads[number[lang]] = ((texts.cross_entropy - centre).abs() * np.sqrt(texts.letters)).median()
     return model
 
 
 def _scorer(model: LanguageModel):
-    """A column function: text -> struct(language, score, cross_entropy, accepted)."""
+    """A column function: text -> struct(language, score, cross_entropy, letters, accepted)."""
     shared = {}
 
-    @F.pandas_udf("language string, score double, cross_entropy double, accepted boolean")
+    @F.pandas_udf("language string, score double, cross_entropy double, letters long, accepted boolean")
     def score(texts):
         import pandas as pd
         columns = len(model.languages)
@@ -197,11 +209,11 @@ def _scorer(model: LanguageModel):
         low = entropy.min(axis=1)
         odds = np.exp((low[:, None] - entropy) * np.minimum(symbols, 50)[:, None])
         has = letters > 0
-        limit = np.inf if model.limits is None else np.where(symbols >= 20, model.limits[best], np.inf)
         return pd.DataFrame({
             "language": np.where(has, np.array(model.languages, object)[best], None),
             "score": np.where(has, 1 / odds.sum(axis=1), 0.0),
-            "cross_entropy": np.where(has, low, np.nan), "accepted": has & (low <= limit)})
+            "cross_entropy": np.where(has, low, np.nan), "letters": symbols.astype(np.int64),
+            "accepted": has & (low <= model.limits(best, symbols))})
 
     return score
 
@@ -212,14 +224,16 @@ def _last(known: dict[str, int], n: int) -> list[str]:
 
 
 def identify(texts: Column, model: LanguageModel) -> Column:
-    """struct(language, score, cross_entropy, accepted) of a text column.
+    """struct(language, score, cross_entropy, letters, accepted) of a text column.
 
+    ``letters`` counts word ends too.
     ``language`` is a learned one, or ``und`` with score 0 for null texts and texts without a
     letter; these are not accepted. Ties go to the first language by name. Without any learned
     language every text is ``und``.
     """
     if not model.languages:
         return F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"),
-                        F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted"))
+                        F.lit(None).cast("double").alias("cross_entropy"), F.lit(1).cast("long").alias("letters"),
+                        F.lit(False).alias("accepted"))
     found = _scorer(model)(texts)
     return found.withField("language", F.coalesce(found["language"], F.lit(UNKNOWN)))
