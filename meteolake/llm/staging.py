@@ -9,6 +9,7 @@ from meteolake.session import work_dir
 
 SLOTS = 1 << 17
 TEXTS_PER_BATCH = "1000"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -23,11 +24,18 @@ def small_batches(spark: SparkSession) -> None:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared checkpoint folder and read it back.
 
-    This cuts lineage and survives lost executors.
+    This cuts lineage and survives lost executors. What the write shuffled is removed from the
+    executors' disks as soon as it ends.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep_possible(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
