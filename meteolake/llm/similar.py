@@ -66,11 +66,11 @@ def lane_keys(found: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def linked_groups(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
-    """For each of some sets, the index of the first set that it reaches by similar pairs.
+def intersections(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of some sets, as a square table; only right off its diagonal.
 
-    ``hashes`` holds the sets one after another. Sizes of all intersections come from products
-    of 0/1 matrices over a few thousand shingles at a time.
+    ``hashes`` holds the sets one after another. The sizes come from products of 0/1 matrices
+    over a few thousand members at a time.
     """
     n = len(sizes)
     owner = np.repeat(np.arange(n), sizes)
@@ -88,10 +88,20 @@ def linked_groups(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.nda
         some = np.zeros((n, width), np.float32)
         some[owner[a:b], column[a:b] - start] = 1
         common += some @ some.T
+    return common
+
+
+def similar_pairs(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of some sets are similar to which, as a square table."""
+    common = intersections(sizes, hashes)
     union = sizes[:, None] + sizes[None, :] - common
-    similar = 100 * common.astype(np.float64) >= percent * union
-    root = np.full(n, -1)
-    for i in range(n):
+    return 100 * common.astype(np.float64) >= percent * union
+
+
+def first_reached(similar: np.ndarray) -> np.ndarray:
+    """For each of some sets, the index of the first set that it reaches by similar pairs."""
+    root = np.full(len(similar), -1)
+    for i in range(len(similar)):
         if root[i] < 0:
             root[i], front = i, np.array([i])
             while len(front):
@@ -101,27 +111,39 @@ def linked_groups(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.nda
     return root
 
 
+def met_before(hub: int, hubs: list[np.ndarray]) -> np.ndarray:
+    """Which pairs of sets share a group with a smaller hub too, where they are counted."""
+    smaller = [h[:np.searchsorted(h, hub)] for h in hubs]  # hubs come sorted
+    return intersections(np.array([len(h) for h in smaller]), np.concatenate(smaller)) > 0
+
+
 def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``min_percent`` of their union.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest id reachable over links. A null, empty or blank text has no shingles and links
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id
+    reachable over links, and ``n_links``, the number of other rows linked directly. A null, empty or blank text has no shingles and links
     with nothing; a text of fewer words than a shingle is one shingle; rows with a null id
     keep a null ``component_id`` unless a similar row has an id. Repeated rows each return.
     Only the id and text columns are read, so further columns cannot clash.
     """
+    found = _grouped(docs, words, min_percent, id_column, text_column)
+    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+
+
+def _grouped(docs: DataFrame, words: int, min_percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Per row its id, a hash of its text, set size, links, and the id and text hash of its group's first row."""
     small_batches(docs.sparkSession)
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                         F.col(text_column).alias("text"))
+                         F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
     edges = band_edges(min_percent)
 
     def describe(batches):
         for batch in batches:
             rows = [(len(found), code) for _, found, code in shingle_sets(batch.column(1), words)]
             n, code = zip(*rows) if rows else ((), ())
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(code, pa.int64())],
-                                  ["doc_id", "n_shingles", "content"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(code, pa.int64())],
+                                  ["doc_id", "text_hash", "n_shingles", "content"])
 
     def sketch(batches, pack=_lanes):
         seen = set()  # one task sends each repeated content once
@@ -150,10 +172,12 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
             yield pa.record_batch([pa.array(codes, pa.int64()), pa.array(sets, pa.binary())],
                                   ["content", "shingles"])
 
-    described = staged(source.mapInArrow(describe, "doc_id long, n_shingles long, content long"),
+    described = staged(source.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, content long"),
                        "shingle-counts")
     contents = (described.where("n_shingles > 0").groupBy("content")
-                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
+                .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first"),
+                     F.min("text_hash").alias("sample"), F.first("n_shingles").alias("n"),
+                     F.count(F.lit(1)).alias("copies")))
 
     lanes = source.mapInArrow(sketch, "content long, lane long")
     # Nearly all lanes differ, so a hash table before the shuffle would only fill memory; tasks
@@ -164,38 +188,51 @@ def similar_documents(docs: DataFrame, *, words: int = 5, min_percent: int = 80,
                     .where("hub < other").select("lane", "hub"), "shared-lanes")
     groups = staged(keep_possible(lanes, "lane", shared, "lane").join(shared, "lane")
                     .select("hub", "content").distinct(), "lane-groups")
-    members = staged(groups.join(covered_groups(groups), "hub", "left_anti").join(contents, "content"), "members")
+    members = staged(groups.join(covered_groups(groups), "hub", "left_anti")
+                     .join(contents.select("content", "sample", "n", "copies"), "content"), "members")
+    places = members.groupBy("content").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
 
     blocks = (members.groupBy("hub").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
     cells = (members.join(blocks, "hub")
              .withColumn("block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
              .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("content", "hub", F.least("block", "against").alias("x"),
+             .select("content", "hub", "copies", "block", F.least("block", "against").alias("x"),
                      F.greatest("block", "against").alias("y")))
-    texts = keep_possible(source.where("doc_id is not null"), "doc_id", members, "first_id")
+    texts = keep_possible(source, "text_hash", members, "sample").select("doc_id", "text")
     sets = texts.mapInArrow(collect_sets, "content long, shingles binary").dropDuplicates(["content"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         codes = table["content"].to_numpy()
         found = [np.frombuffer(x.as_buffer(), np.int64) for x in table["shingles"]]
-        root = linked_groups(np.array([len(x) for x in found]), np.concatenate(found), min_percent)
-        rest = root != np.arange(len(root))
-        return pa.table({"a": codes[rest], "b": codes[root[rest]]})
-
-    links = (cells.join(sets, "content").groupBy("hub", "x", "y")
-             .applyInArrow(compare, "a long, b long").distinct())
-    named = contents.select("content", "first_id")
-    links = (links.join(named.toDF("a", "id_a"), "a").join(named.toDF("b", "id_b"), "b")
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    joined = connected_components(links).withColumnRenamed("node", "first_id")
-    labelled = (contents.join(joined, "first_id", "left")
-                .select("content", F.coalesce("component", "first_id").alias("component_id")))
+        similar = similar_pairs(np.array([len(x) for x in found]), np.concatenate(found), min_percent)
+        root = first_reached(similar)
+        block, x, y = table["block"].to_numpy(), table["x"][0].as_py(), table["y"][0].as_py()
+        counted = similar & ~met_before(table["hub"][0].as_py(), [h.values.to_numpy() for h in table["hubs"]])
+        if x != y:  # pairs within a block count where it stands alone
+            counted &= block[:, None] != block[None, :]
+        np.fill_diagonal(counted, False)
+        return pa.table({"a": codes, "b": codes[root], "n": counted @ table["copies"].to_numpy()})
+
+    compared = staged(cells.join(sets.join(places, "content"), "content").groupBy("hub", "x", "y")
+                      .applyInArrow(compare, "a long, b long, n long").where("a <> b or n > 0"), "compared")
+    joined = connected_components(compared.where("a <> b").select("a", "b").distinct())
+    links = compared.groupBy(F.col("a").alias("content")).agg(F.sum("n").alias("others"))
+    labelled = (contents.join(joined.withColumnRenamed("node", "content"), "content", "left")
+                .join(links, "content", "left")
+                .select("content", "first", F.coalesce("component", "content").alias("component"),
+                        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
+    # Only groups of several contents need their first row looked up.
+    several = staged(labelled.where("component <> content").groupBy("component").agg(F.min("first").alias("low"))
+                     .join(contents.select(F.col("content").alias("component"), "first"), "component")
+                     .select("component", F.least("low", "first").alias("low")), "groups")
+    labelled = labelled.join(several, "component", "left").select(
+        "content", "n_links", F.coalesce("low", "first").alias("first"))
+    none = F.col("n_shingles") == 0
     return (described.join(labelled, "content", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", F.when(none, 0).otherwise(F.col("n_links")).alias("n_links"),
+                    F.when(none, F.struct("doc_id", "text_hash")).otherwise(F.col("first")).alias("first")))
 
 
 def covered_groups(groups: DataFrame) -> DataFrame:
@@ -224,14 +261,18 @@ def _lane_ends(codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return _lanes(codes[ends], keys[ends])
 
 
-def one_per_group(docs: DataFrame, **options) -> DataFrame:
+def one_per_group(docs: DataFrame, *, words: int = 5, min_percent: int = 80, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of repeated rows with that id one stays. Rows with a null id and documents without words
-    all stay. Returns the columns of ``docs``.
+    Rows are told apart by id and text together: of repeated rows one stays, and a row that only
+    shares its id with a copy stays. Rows with a null id and documents without words all stay.
+    Returns the columns of ``docs``.
     """
-    groups = similar_documents(docs, **options)
-    copies = groups.where("n_shingles > 0 and doc_id > component_id").select("doc_id").distinct()
-    rest = docs.join(copies, "doc_id", "left_anti")
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        rest.where("doc_id is null"))
+    groups = _grouped(docs, words, min_percent, id_column, text_column)
+    copies = (groups.where("n_shingles > 0 and doc_id is not null and struct(doc_id, text_hash) <> first")
+              .select(F.col("doc_id").alias("_copy_id"), F.col("text_hash").alias("_copy_text")).distinct())
+    key, text = docs[id_column].cast("long"), F.xxhash64(docs[text_column])
+    rest = docs.join(copies, (key == F.col("_copy_id")) & (text == F.col("_copy_text")), "left_anti")
+    named = F.col(id_column).isNotNull()
+    return rest.where(named).dropDuplicates([id_column, text_column]).unionByName(rest.where(~named))

@@ -71,15 +71,18 @@ def test_similar_documents_match_all_pairs(docs, size, percent):
     found = similar.similar_documents(docs, words=size, min_percent=percent).collect()
     assert len(found) == docs.count()
     assert len(set(label.values())) < len(label)
-    for r in found:
+    rows = [sets[r["doc_id"]] if r["doc_id"] is not None else sets[0] for r in found]  # the row without an id copies row 0
+    for r, own in zip(found, rows):
+        linked = sum(bool(own and x) and 100 * len(own & x) >= percent * len(own | x) for x in rows) - bool(own)
+        assert r["n_links"] == linked
         if r["doc_id"] is not None:
-            assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), label[r["doc_id"]])
+            assert (r["n_shingles"], r["component_id"]) == (len(own), label[r["doc_id"]])
 
 
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
-    whole = {(r["doc_id"], r["component_id"]) for r in similar.similar_documents(docs).collect()}
+    whole = set(similar.similar_documents(docs).collect())
     monkeypatch.setattr(similar, "BLOCK_SETS", 2)
-    assert {(r["doc_id"], r["component_id"]) for r in similar.similar_documents(docs).collect()} == whole
+    assert set(similar.similar_documents(docs).collect()) == whole
 
 
 def test_one_document_of_each_group_stays(docs):
@@ -90,6 +93,14 @@ def test_one_document_of_each_group_stays(docs):
             == sorted({r["component_id"] for r in groups.collect()}))
 
 
+def test_rows_are_copies_by_id_and_text(spark):
+    a, b = (" ".join(sentence(random.Random(i), 40)) for i in (1, 2))
+    rows = [(3, a, 0), (5, a + " end", 1), (5, b, 2), (5, b, 2), (7, b, 3), (None, a, 4), (8, "", 5), (9, None, 6)]
+    frame = spark.createDataFrame(rows, "key long, body string, text_hash int")
+    kept = similar.one_per_group(frame, id_column="key", text_column="body")
+    assert sorted(r["text_hash"] for r in kept.collect()) == [0, 2, 4, 5, 6]
+
+
 def test_mix_meets_targets(docs):
     sizes = Counter()
     for r in docs.collect():
@@ -308,6 +319,15 @@ def test_languages_of_unseen_texts(spark):
             assert r["f"]["language"] == r["lang"] and r["f"]["accepted"] == (r["lang"] != "und")
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_left_out_of_training_is_rejected(spark, lake_small, unknown):
+    texts = spark.read.parquet(f"{lake_small}/documents.parquet").where("lang is not null").select("lang", "text")
+    model = language.train(texts.where(F.col("lang") != unknown))
+    found = texts.select((F.col("lang") == unknown).alias("new"), language.identify("text", model)["accepted"].alias("ok"))
+    share = {r["new"]: r["share"] for r in found.groupBy("new").agg(F.avg(F.col("ok").cast("int")).alias("share")).collect()}
+    assert share[True] < 0.1 and share[False] > 0.99
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     rows = []
