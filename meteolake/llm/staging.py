@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteolake.session import work_dir
 
 SLOTS = 1 << 17
-TEXTS_PER_BATCH = "1000"
+TEXTS_PER_BATCH = "250"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
