@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import json as J
@@ -28,6 +28,38 @@ def skill_by_lead_hour(bronze: DataFrame, current: DataFrame, regions: DataFrame
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
 
 
+def correction_backtest(bronze: DataFrame, current: DataFrame, min_pairs: int = verification.MIN_FIT_PAIRS) -> DataFrame:
+    """Per day, forecast error as it was and after correcting it by each city's earlier errors.
+
+    A city's correction for a day is the least-squares line through all its pairs observed on earlier
+    days, if these are at least ``min_pairs`` and not all at one forecast temperature. Pairs are reduced
+    to centred sums per city and day first; these give both the lines and the corrected errors.
+    """
+    pairs = verification.forecast_observation_pairs(bronze, current)
+    x, y = F.col("temp_celsius"), F.col("observed_temp")
+    days = (pairs.groupBy("city_name", utc_date("observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"), F.min(x).alias("low"), F.max(x).alias("high"),
+        F.regr_sxx(y, x).alias("xx"), F.regr_syy(y, x).alias("yy"), F.regr_sxy(y, x).alias("xy"),
+        F.sum((x - y) * (x - y)).alias("raw")))
+    in_order = Window.partitionBy("city_name").orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Sums are taken about the city's first day, which keeps them small and exact.
+    days = (days.withColumn("x0", F.first("x").over(in_order)).withColumn("y0", F.first("y").over(in_order))
+            .withColumn("dx", F.col("x") - F.col("x0")).withColumn("dy", F.col("y") - F.col("y0")))
+    n, dx, dy = F.col("n"), F.col("dx"), F.col("dy")
+    past = days.select(
+        "*", F.sum(n).over(earlier).alias("pn"), F.min("low").over(earlier).alias("plow"), F.max("high").over(earlier).alias("phigh"),
+        F.sum(n * dx).over(earlier).alias("px"), F.sum(n * dy).over(earlier).alias("py"),
+        F.sum(F.col("xx") + n * dx * dx).over(earlier).alias("pxx"), F.sum(F.col("xy") + n * dx * dy).over(earlier).alias("pxy"))
+    slope = (F.expr("(pxy - px * py / pn) / (pxx - px * px / pn)")).alias("slope")
+    scored = past.where((F.col("pn") >= min_pairs) & (F.col("plow") < F.col("phigh"))).select("*", slope)
+    off = F.expr("dy - py / pn - slope * (dx - px / pn)")
+    corrected = F.expr("yy - 2 * slope * xy + slope * slope * xx") + n * off * off
+    return scored.groupBy("day").agg(
+        F.sum(n).alias("pairs"), F.count(F.lit(1)).alias("cities"), F.sqrt(F.sum("raw") / F.sum(n)).alias("rmse_raw"),
+        F.sqrt(F.greatest(F.sum(corrected), F.lit(0.0)) / F.sum(n)).alias("rmse_corrected"))
+
+
 def observation_gaps(current: DataFrame) -> DataFrame:
     """Per city and day between its first and last fetch, the UTC hours without an observation."""
     fetched = utc_date("fetched_at")
@@ -57,6 +89,20 @@ SELECT region, lead_hours, count(*) AS pairs, avg(e) AS bias, avg(abs(e)) AS mae
 FROM p LEFT JOIN country_regions USING (country) GROUP BY region, lead_hours
 """
 
+CORRECTION_BACKTEST_SQL = f"""
+WITH p AS (
+  SELECT f.city_name, timezone('UTC', o.observed_at)::DATE AS day, f.temp_celsius AS x, o.observed_temp AS y
+  FROM ({verification.FORECAST_ROWS_SQL}) f JOIN ({verification.OBSERVATIONS_SQL}) o
+    ON f.city_name = o.city_name AND f.ingestion_timestamp = date_trunc('hour', o.observed_at)
+  WHERE f.file_written_at <= o.observed_at),
+c AS (SELECT d.city_name, d.day, regr_slope(p.y, p.x) AS slope, regr_intercept(p.y, p.x) AS intercept
+      FROM (SELECT DISTINCT city_name, day FROM p) d JOIN p ON p.city_name = d.city_name AND p.day < d.day
+      GROUP BY ALL HAVING count(*) >= {verification.MIN_FIT_PAIRS} AND min(p.x) < max(p.x))
+SELECT day, count(*) AS pairs, count(DISTINCT city_name) AS cities, sqrt(avg((x - y) * (x - y))) AS rmse_raw,
+       sqrt(avg((intercept + slope * x - y) ** 2)) AS rmse_corrected
+FROM p JOIN c USING (city_name, day) GROUP BY day
+"""
+
 OBSERVATION_GAPS_SQL = f"""
 WITH d AS (SELECT city_name, unnest(generate_series(min(timezone('UTC', fetched_at)::DATE),
                                                     max(timezone('UTC', fetched_at)::DATE), INTERVAL 1 DAY))::DATE AS day

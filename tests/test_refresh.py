@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.operators import drift, history, mapgrid, skill
+from meteolake.operators import changes, drift, history, hourly, mapgrid, skill
 from meteolake.operators.citylists import read_city_list_files
 from meteolake.plans import citylists, monitoring, refresh
 from meteolake.schemas import RESPONSE_SCHEMA
@@ -27,6 +27,9 @@ CASES = [
     (monitoring.gold_map_grid, mapgrid.MAP_GRID_SQL),
     (monitoring.forecast_skill_by_lead_hour, skill.SKILL_BY_LEAD_HOUR_SQL),
     (monitoring.observation_hourly_gaps, skill.OBSERVATION_GAPS_SQL),
+    (monitoring.bias_correction_backtest, skill.CORRECTION_BACKTEST_SQL),
+    (monitoring.bronze_change_feed, changes.CHANGE_FEED_SQL),
+    (monitoring.hourly_city_weather, hourly.HOURLY_WEATHER_SQL),
 ]
 REQUESTS = "request_id long, requested_at timestamp, endpoint string, list_name string, start_date string, end_date string"
 START = dt.datetime(2026, 3, 1)
