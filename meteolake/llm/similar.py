@@ -200,7 +200,9 @@ def _grouped(docs: DataFrame, words: int, min_percent: int, id_column: str, text
              .select("content", "hub", "copies", "block", F.least("block", "against").alias("x"),
                      F.greatest("block", "against").alias("y")))
     texts = keep_possible(source, "text_hash", members, "sample").select("doc_id", "text")
-    sets = texts.mapInArrow(collect_sets, "content long, shingles binary").dropDuplicates(["content"])
+    # Tasks send few sets twice, so sorting them before the shuffle as well would only fill memory.
+    sets = (texts.mapInArrow(collect_sets, "content long, shingles binary").repartition("content")
+            .dropDuplicates(["content"]))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
