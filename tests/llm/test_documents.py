@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,17 @@ def test_similar_documents_match_all_pairs(docs, size, percent):
             assert (r["n_shingles"], r["component_id"]) == (len(own), label[r["doc_id"]])
 
 
+def test_compressed_texts_give_their_shingle_sets_in_half_the_room():
+    # Made-up sentences.
+    texts = pa.array([None, "", "one"] + [" ".join(sentence(random.Random(i), 400)) for i in range(300)])
+    packed = list(similar.packed_texts(texts, 5))
+    _, data, sizes = zip(*packed)
+    sets = [found for _, found, _ in similar.shingle_sets(texts, 5) if len(found)]
+    again = similar.unpacked_sets(pa.chunked_array([pa.array(data, pa.binary())]), np.array(sizes), 5)
+    assert [x.tolist() for x in again] == [x.tolist() for x in sets]
+    assert 2 * sum(map(len, data)) < sum(x.nbytes for x in sets)
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = set(similar.similar_documents(docs).collect())
     monkeypatch.setattr(similar, "BLOCK_SETS", 2)
