@@ -160,6 +160,15 @@ def test_incremental_silver_reads_compressed_files(spark, lake_odd, scratch_dir)
     assert _multiset(read_silver(spark, f"{scratch_dir}/silver")) == _multiset(ops.bronze_to_silver(bronze))
 
 
+def test_hourly_counts_read_compressed_files(spark, lake_odd, scratch_dir):
+    bronze = read_table(spark, lake_odd, "bronze_records")
+    bronze.write.option("compression", "gzip").json(f"{scratch_dir}/landing")
+    jobs.start_hourly_counts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out",
+                             f"{scratch_dir}/ckpt").awaitTermination()
+    got = jobs.read_hourly_counts(spark, f"{scratch_dir}/out")
+    assert got.agg(F.sum("records")).first()[0] == bronze.count()
+
+
 def test_streaming_counts_survive_restart(spark, lake_odd, scratch_dir):
     current = read_table(spark, lake_odd, "current_responses")
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
