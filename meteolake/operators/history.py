@@ -8,20 +8,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.operators import silver as silver_ops
 from meteolake.schemas import SILVER_COLUMNS, SILVER_KEY
 
 
-def fingerprint(columns: list[str]) -> Column:
+def fingerprint(columns: list[str | Column]) -> Column:
     """128 bits that tell rows apart; null counts as a value of its own.
 
     Spark's hashes skip nulls, so which columns are null goes into the hash as well.
     """
-    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    columns = [F.col(c) if isinstance(c, str) else c for c in columns]
+    nulls = F.array(*[c.isNull() for c in columns])
     return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(*reversed(columns), nulls).alias("b"))
 
 
+def leaves(schema: T.StructType, within: Column | None = None) -> list[Column]:
+    """Every value of a nested row as a column of its own; lists as JSON text."""
+    found = []
+    for field in schema:
+        value = F.col(field.name) if within is None else within[field.name]
+        if isinstance(field.dataType, T.StructType):
+            found += [F.when(value.isNotNull(), True), *leaves(field.dataType, value)]
+        else:
+            found.append(F.to_json(value) if isinstance(field.dataType, T.ArrayType) else value)
+    return found
+
+
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per grid hour, how many cities of Silver are current, outdated, missing or orphaned.
 

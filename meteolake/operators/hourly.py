@@ -22,7 +22,7 @@ def hourly_weather(bronze: DataFrame, current: DataFrame, max_gap: int = MAX_GAP
     observed = (responses.current_observations(current).where("temp_celsius between -100 and 70")
                 .groupBy("city_name", F.date_trunc("hour", "observed_at").alias("hour_ts"))
                 .agg(F.max_by(F.struct(*VALUES), F.struct("observed_at", "response_id")).alias("observed")))
-    runs = (verification.forecast_rows(bronze)
+    runs = (verification.forecast_rows(bronze, ["city_name", "ingestion_timestamp", "file_written_at", *VALUES])
             .groupBy("city_name", F.date_trunc("hour", "ingestion_timestamp").alias("hour_ts"), "file_written_at")
             .agg(*[F.avg(v).alias(v) for v in VALUES]))
     forecast = runs.groupBy(*KEY).agg(F.max_by(F.struct(*VALUES), "file_written_at").alias("forecast"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.times import SECONDS_PER_DAY, floor_div, iso_to_timestamp
 from meteolake.operators import silver as silver_ops
+from meteolake.operators.history import fingerprint, leaves
 from meteolake.operators.responses import current_observations
 
 GAP_SECONDS = 5400
@@ -20,33 +21,25 @@ WET_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
 PROBABILITY_BINS = 10
 
 
-def forecast_rows(bronze: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
-    """Valid flattened Bronze rows with a grid hour, one per distinct raw record.
+def forecast_rows(bronze: DataFrame, columns: list[str], cluster_by: list[str] | None = None) -> DataFrame:
+    """``columns`` of the valid flattened Bronze rows with a grid hour, one row per distinct raw record.
 
-    Repeats are removed on the raw record alone, with every column a grouping key, so
-    the de-duplication is a hash aggregate with no per-group buffers. ``cluster_by``
-    (flattened column names) hash-partitions the records on those values first, so a
-    following aggregation on the same columns needs no second shuffle.
+    Repeats are told by a fingerprint of the whole raw record, so only the columns asked for
+    are shuffled with it. ``cluster_by`` (some of the columns) hash-partitions the rows on those
+    values first, so a following aggregation on the same columns needs no second shuffle.
     """
-    raw_cols = ["file_path", "file_written_at", "metadata", "city", "payload"]
-    checked = silver_ops.flatten(bronze.select(*raw_cols), keep=raw_cols)
-    valid = (silver_ops.quality_filter(checked)
-             .filter(F.col("ingestion_timestamp").isNotNull()))
-    keys = list(cluster_by or [])
-    raw = valid.select(*raw_cols, *[F.col(k).alias("_key_" + k) for k in keys])
-    if keys:
-        raw = raw.repartition(*["_key_" + k for k in keys])
-    distinct = raw.dropDuplicates()
-    flat = silver_ops.flatten(distinct, keep=["file_path", "file_written_at",
-                                              *["_key_" + k for k in keys]])
-    return flat.select("file_path", "file_written_at",
-                       *[F.col("_key_" + c).alias(c) if c in keys else F.col(c)
-                         for c in silver_ops.SILVER_COLUMNS])
+    raw = bronze.select("file_path", "file_written_at", "metadata", "city", "payload")
+    flat = silver_ops.flatten(raw, keep=["file_path", "file_written_at", fingerprint(leaves(raw.schema)).alias("_raw")])
+    valid = silver_ops.quality_filter(flat).filter(F.col("ingestion_timestamp").isNotNull())
+    rows = valid.select(*columns, F.col("_raw.a").alias("_a"), F.col("_raw.b").alias("_b"))
+    if cluster_by:
+        rows = rows.repartition(*cluster_by)
+    return rows.dropDuplicates().drop("_a", "_b")
 
 
 def horizon_gaps(bronze: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Per city: grid hours whose matched item lies more than ``gap_seconds`` away."""
-    rows = forecast_rows(bronze)
+    rows = forecast_rows(bronze, ["city_name", "ingestion_timestamp", "forecast_timestamp"])
     distance = F.abs(F.unix_seconds("ingestion_timestamp") - F.unix_seconds("forecast_timestamp"))
     return (rows.withColumn("_d", distance)
             .groupBy("city_name")
@@ -59,7 +52,7 @@ def horizon_gaps(bronze: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
 def revision_drift(bronze: DataFrame) -> DataFrame:
     """Per city and grid hour forecast by two or more runs: how the forecast moved."""
     key = ["city_name", "ingestion_timestamp"]
-    rows = forecast_rows(bronze, cluster_by=key)
+    rows = forecast_rows(bronze, [*key, "file_written_at", "temp_celsius"], cluster_by=key)
     per_run = (rows.groupBy(*key, "file_written_at")
                .agg(F.min("temp_celsius").alias("_lo"), F.max("temp_celsius").alias("_hi"),
                     F.avg("temp_celsius").alias("_mean")))
@@ -92,8 +85,8 @@ def forecast_observation_pairs(bronze: DataFrame, current: DataFrame) -> DataFra
     observed = obs.select(F.col("city_name").alias("_city"), F.col("ingestion_timestamp").alias("_hour"))
     near = bronze.join(observed, (F.col("metadata.city_name") == F.col("_city"))
                        & (iso_to_timestamp("metadata.ingestion_timestamp") == F.col("_hour")), "left_semi")
-    fc = forecast_rows(near).select("city_name", "ingestion_timestamp", "file_written_at",
-                                    "temp_celsius", "precipitation_probability")
+    fc = forecast_rows(near, ["city_name", "ingestion_timestamp", "file_written_at",
+                              "temp_celsius", "precipitation_probability"])
     pairs = fc.join(obs, ["city_name", "ingestion_timestamp"]) \
         .filter(F.col("file_written_at") <= F.col("observed_at"))
     lead_micros = F.unix_micros("observed_at") - F.unix_micros("file_written_at")

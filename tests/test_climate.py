@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from meteolake.operators import climate as C
 from meteolake.operators import verification as V
+from meteolake.operators.models import next_day_features
 from meteolake.plans import analysis
+from meteolake.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -64,3 +68,14 @@ def test_approx_quantiles_rank_within_one_percent(spark, lake_small):
             at_most = sum(1 for t in temps if t <= v)
             target = q * n
             assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1
+
+
+def _shuffled_records(df):
+    """Whether whole raw records are grouping keys of a step of the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any("payload#" in keys for keys in re.findall(r"HashAggregate\(keys=\[([^\]]*)", plan))
+
+
+def test_next_day_features_do_not_shuffle_whole_records(spark, lake_small):
+    tables = [read_table(spark, lake_small, t) for t in ("bronze_records", "current_responses")]
+    assert not _shuffled_records(next_day_features(*tables))
