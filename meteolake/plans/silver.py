@@ -29,6 +29,7 @@ from meteolake.sinks.silver import (
     write_silver,
 )
 from meteolake.sources.tables import read_table
+from meteolake.staging import small_splits
 
 
 def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def run_bronze_to_silver(bronze: DataFrame, silver_dir: str, mode: str = APPEND)
     valid = ops.quality_filter(ops.flatten(bronze))
     if valid.isEmpty():
         return 0
-    return write_silver(ops.bronze_to_silver(bronze), silver_dir, mode)
+    with small_splits(bronze.sparkSession):
+        return write_silver(ops.bronze_to_silver(bronze), silver_dir, mode)
 
 
 def bronze_to_silver(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from meteolake.schemas import BRONZE_TABLE_SCHEMA, SILVER_TABLE_COLUMNS
 from meteolake.sinks.silver import APPEND, OVERWRITE_PARTITIONS, read_silver, write_silver
 from meteolake.sources.bronze_files import ARRAY, LINES, read_bronze_json
 from meteolake.sources.tables import read_table
+from meteolake.staging import SMALL_SPLIT, SPLIT_BYTES
 from meteolake.streaming import jobs
 
 
@@ -169,6 +170,19 @@ def test_hourly_counts_read_compressed_files(spark, lake_odd, scratch_dir):
     assert got.agg(F.sum("records")).first()[0] == bronze.count()
 
 
+def test_silver_writes_read_small_splits(spark, lake_odd, scratch_dir, monkeypatch):
+    seen = []
+
+    def recorded(*args):
+        seen.append(int(spark.conf.get(SPLIT_BYTES)))
+        return write_silver(*args)
+
+    monkeypatch.setattr(plans, "write_silver", recorded)
+    before = spark.conf.get(SPLIT_BYTES)
+    plans.run_bronze_to_silver(read_table(spark, lake_odd, "bronze_records"), f"{scratch_dir}/silver")
+    assert seen == [SMALL_SPLIT] and spark.conf.get(SPLIT_BYTES) == before
+
+
 def test_streaming_counts_survive_restart(spark, lake_odd, scratch_dir):
     current = read_table(spark, lake_odd, "current_responses")
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
