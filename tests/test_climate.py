@@ -10,8 +10,10 @@ from meteolake.operators import climate as C
 from meteolake.operators import verification as V
 from meteolake.operators.models import next_day_features
 from meteolake.plans import analysis
+from meteolake.schemas import BRONZE_TABLE_SCHEMA
 from meteolake.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_rows
+from tests.test_units import _bronze_row
 
 CASES = [
     (analysis.rolling_temperature_7d, C.ROLLING_DAILY_MEAN_SQL),
@@ -79,3 +81,12 @@ def _shuffled_records(df):
 def test_next_day_features_do_not_shuffle_whole_records(spark, lake_small):
     tables = [read_table(spark, lake_small, t) for t in ("bronze_records", "current_responses")]
     assert not _shuffled_records(next_day_features(*tables))
+
+
+def test_horizon_gaps_count_each_distinct_record_once(spark):
+    # Made-up records: one comes twice, one differs from it only in its list of conditions.
+    rows = [_bronze_row(), _bronze_row(), _bronze_row(weather=[(800, "Clear", "clear sky")])]
+    bronze = spark.createDataFrame(rows, BRONZE_TABLE_SCHEMA)
+    gaps = V.horizon_gaps(bronze)
+    assert not _shuffled_records(gaps)
+    assert V.forecast_rows(bronze, ["city_name"]).count() == 2
