@@ -17,14 +17,15 @@ def change_feed(bronze: DataFrame) -> DataFrame:
 
     A file replaces the path's previous one whole, so a file without valid rows removes every city.
     A city's rows in a file are reduced to a count and checksums before versions are compared; the
-    windows hold one row for each version of a path.
+    windows hold one row for each version of a path. All steps work within a path, so rows are
+    shuffled once, by path.
     """
     in_path = Window.partitionBy("file_path").orderBy("file_written_at")
-    files = bronze.select(*FILE).distinct().select(
+    files = bronze.select(*FILE).distinct().repartition("file_path").select(
         *FILE, F.lag("file_written_at").over(in_path).alias("previous"),
         F.lead("file_written_at").over(in_path).alias("next"))
     valid = silver_ops.quality_filter(silver_ops.flatten(bronze, keep=FILE))
-    rows = valid.select(*FILE, "city_name", fingerprint(SILVER_COLUMNS).alias("row")).distinct()
+    rows = valid.select(*FILE, "city_name", fingerprint(SILVER_COLUMNS).alias("row")).repartition("file_path").distinct()
     content = rows.groupBy(*FILE, "city_name").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor("row.a").alias("a"), F.bit_xor("row.b").alias("b"))
     of_city = Window.partitionBy("file_path", "city_name").orderBy("file_written_at")

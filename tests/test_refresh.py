@@ -7,6 +7,7 @@ import glob
 import http.client
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from meteolake.plans import citylists, monitoring, refresh
 from meteolake.schemas import RESPONSE_SCHEMA
 from meteolake.sinks.files import write_documents
 from meteolake.sources import weather_api
+from meteolake.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -206,3 +208,10 @@ def test_laws_of_the_monitoring_jobs(spark, lake_small):
     latest = monitoring.city_dimension_history(spark, lake_small).where("valid_to is null")
     cities = duckdb_rows(lake_small, "SELECT count(DISTINCT city.id) FROM bronze_records")[1][0][0]
     assert latest.count() == cities
+
+
+def test_change_feed_shuffles_rows_by_path(spark, lake_small):
+    feed = changes.change_feed(read_table(spark, lake_small, "bronze_records"))
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and not any("city_name" in k or "row#" in k for k in keys)
