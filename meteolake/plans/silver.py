@@ -29,7 +29,7 @@ from meteolake.sinks.silver import (
     write_silver,
 )
 from meteolake.sources.tables import read_table
-from meteolake.staging import small_splits
+from meteolake.staging import small_splits, staged
 
 
 def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -160,7 +160,11 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -
     (exact repeats once), and the new rows are added. Running it twice with the same
     input changes nothing.
     """
-    new = new_silver_rows(bronze).checkpoint(eager=True)
+    with small_splits(spark):
+        return _merge(spark, staged(new_silver_rows(bronze), "new-silver"), silver_dir)
+
+
+def _merge(spark: SparkSession, new: DataFrame, silver_dir: str) -> int:
     if new.isEmpty():
         return 0
     # Partitions to rewrite: those receiving new rows, plus any that hold an old row of a
@@ -175,7 +179,7 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -
     kept = in_touched.join(
         new.select(*SILVER_KEY),
         [in_touched[c].eqNullSafe(new[c]) for c in SILVER_KEY], "left_anti").dropDuplicates()
-    merged = kept.unionByName(new).checkpoint(eager=True)
+    merged = staged(kept.unionByName(new), "merged-silver")
     # A partition whose every row was replaced by a row of another hour gets no rows
     # back, and dynamic overwrite would leave it as it was: clear it explicitly.
     emptied = touched.join(merged.select(*PARTITION_COLUMNS),
@@ -192,7 +196,8 @@ def silver_upsert_merge(spark: SparkSession, lake_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = join_path(work_dir(spark, "silver-merge"), "silver")
     existing = read_table(spark, lake_dir, "silver_forecasts").select(*SILVER_TABLE_COLUMNS)
-    write_silver(existing.dropDuplicates(), out, APPEND)
+    with small_splits(spark):
+        write_silver(existing.dropDuplicates(), out, APPEND)
     merge_into_silver(spark, _bronze(spark, lake_dir), out)
     return read_silver(spark, out)
 

@@ -183,6 +183,22 @@ def test_silver_writes_read_small_splits(spark, lake_odd, scratch_dir, monkeypat
     assert seen == [SMALL_SPLIT] and spark.conf.get(SPLIT_BYTES) == before
 
 
+def test_merge_into_silver_reads_small_splits(spark, lake_odd, scratch_dir, monkeypatch):
+    seen = []
+
+    def recorded(*args):
+        seen.append(int(spark.conf.get(SPLIT_BYTES)))
+        return new_silver_rows(*args)
+
+    new_silver_rows = plans.new_silver_rows
+    monkeypatch.setattr(plans, "new_silver_rows", recorded)
+    before = spark.conf.get(SPLIT_BYTES)
+    bronze = read_table(spark, lake_odd, "bronze_records")
+    plans.run_bronze_to_silver(bronze, f"{scratch_dir}/silver")
+    plans.merge_into_silver(spark, bronze, f"{scratch_dir}/silver")
+    assert seen == [SMALL_SPLIT] and spark.conf.get(SPLIT_BYTES) == before
+
+
 def test_streaming_counts_survive_restart(spark, lake_odd, scratch_dir):
     current = read_table(spark, lake_odd, "current_responses")
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
