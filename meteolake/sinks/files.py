@@ -51,10 +51,11 @@ def _stager(root: str, folder: str):
         fs.create_dir(f"{base.rstrip('/')}/{folder}", recursive=True)
         for pdf in batches:
             names = []
-            for document in pdf["document"]:
+            for path, document in zip(pdf["path"], pdf["document"]):
                 name = None if document is None else f"{folder}/{uuid.uuid4().hex}"
                 if name:
-                    with fs.open_output_stream(f"{base.rstrip('/')}/{name}") as out:
+                    packed = "gzip" if path and path.endswith(".gz") else None
+                    with fs.open_output_stream(f"{base.rstrip('/')}/{name}", compression=packed) as out:
                         out.write(document.encode("utf-8"))
                 names.append(name)
             yield pdf[["request_id", "path", "records"]].assign(staged=names)
@@ -84,7 +85,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def write_documents(documents: DataFrame, root: str, order_by: list[str]) -> DataFrame:
     """Write each row's ``document`` to ``root/path``; return ``(request_id, path, records)``.
 
-    Of several rows with one path the last in ``order_by`` order is written. All documents first
+    Documents whose path ends in ``.gz`` are compressed. Of several rows with one path the last in ``order_by`` order is written. All documents first
     go into a hidden folder of this call. Only when every task has written its own are they moved
     into place, so a job that fails while writing leaves every old file as it was. Moving is one
     rename a file; if that is interrupted, running the job again completes it.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import http.client
 import json
 import os
@@ -18,6 +19,7 @@ from meteolake.plans import citylists, monitoring, refresh
 from meteolake.schemas import RESPONSE_SCHEMA
 from meteolake.sinks.files import write_documents
 from meteolake.sources import weather_api
+from meteolake.sources.bronze_files import read_bronze_json
 from meteolake.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_rows
 
@@ -157,6 +159,16 @@ def test_failed_write_leaves_old_files(spark, scratch_dir):
     assert os.listdir(scratch_dir) == ["d"]
 
 
+def test_documents_named_gz_are_compressed(spark, scratch_dir):
+    record = '{"city": {"id": %d}}'
+    docs = spark.createDataFrame([(1, "a/1.json.gz", 2, f"[{record % 1}]\n[{record % 2}]"), (2, "a/2.json", 1, record % 3)],
+                                 "request_id long, path string, records long, document string")
+    assert write_documents(docs, scratch_dir, []).count() == 2
+    with gzip.open(f"{scratch_dir}/a/1.json.gz", "rt") as packed:
+        assert packed.read() == docs.first()["document"]
+    assert sorted(r[0] for r in read_bronze_json(spark, scratch_dir).select("city.id").collect()) == [1, 2, 3]
+
+
 def test_fetch_spreads_names_and_keeps_errors(spark):
     def answer(url, params, timeout):
         """Made-up answers: a missing city, a broken server and a timeout."""
