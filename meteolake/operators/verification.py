@@ -25,16 +25,16 @@ def forecast_rows(bronze: DataFrame, columns: list[str], cluster_by: list[str] |
     """``columns`` of the valid flattened Bronze rows with a grid hour, one row per distinct raw record.
 
     Repeats are told by a fingerprint of the whole raw record, so only the columns asked for
-    are shuffled with it. ``cluster_by`` (some of the columns) hash-partitions the rows on those
-    values first, so a following aggregation on the same columns needs no second shuffle.
+    are shuffled with it. They are dealt out before repeats are removed, as nearly all rows differ: a
+    task that looked for repeats in its split first would hold the whole split in memory. ``cluster_by``
+    (some of the columns) deals by those values, so a following aggregation on the same columns needs
+    no second shuffle.
     """
     raw = bronze.select("file_path", "file_written_at", "metadata", "city", "payload")
     flat = silver_ops.flatten(raw, keep=["file_path", "file_written_at", fingerprint(leaves(raw.schema)).alias("_raw")])
     valid = silver_ops.quality_filter(flat).filter(F.col("ingestion_timestamp").isNotNull())
     rows = valid.select(*columns, F.col("_raw.a").alias("_a"), F.col("_raw.b").alias("_b"))
-    if cluster_by:
-        rows = rows.repartition(*cluster_by)
-    return rows.dropDuplicates().drop("_a", "_b")
+    return rows.repartition(*(cluster_by or ["_a"])).dropDuplicates().drop("_a", "_b")
 
 
 def horizon_gaps(bronze: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:

@@ -90,3 +90,10 @@ def test_horizon_gaps_count_each_distinct_record_once(spark):
     gaps = V.horizon_gaps(bronze)
     assert not _shuffled_records(gaps)
     assert V.forecast_rows(bronze, ["city_name"]).count() == 2
+
+
+def test_horizon_gaps_shuffle_before_they_look_for_repeats(spark):
+    bronze = spark.createDataFrame([_bronze_row()], BRONZE_TABLE_SCHEMA)
+    plan = V.horizon_gaps(bronze)._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Exchange" in plan and "Aggregate" not in reading
