@@ -259,6 +259,13 @@ def test_packing_brings_similar_documents_together(spark):
     assert sorted(map(str, again)) == sorted(map(str, packed))
 
 
+def test_packing_sorts_texts_with_one_python_process_per_task(spark):
+    frame = spark.createDataFrame([(i, f"text number {i}") for i in range(100)], "doc_id long, text string")
+    placed = packing.sorted_by_content(frame, np.full(packing.TERMS + 1, 100), 200)
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r["doc_id"] for r in placed.collect()) == list(range(100))
+
+
 def test_packing_looks_up_all_terms_of_a_document():
     own, shared = np.arange(40), 50
     found = np.concatenate([own, [shared, packing.TERMS + 60, 2 * packing.TERMS + shared]])
