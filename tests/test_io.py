@@ -170,6 +170,22 @@ def test_hourly_counts_read_compressed_files(spark, lake_odd, scratch_dir):
     assert got.agg(F.sum("records")).first()[0] == bronze.count()
 
 
+def test_hourly_counts_write_each_record_once(spark, lake_odd, scratch_dir):
+    bronze = read_table(spark, lake_odd, "bronze_records")
+    bronze.repartition(4).write.json(f"{scratch_dir}/landing")
+    for _ in range(2):  # the second start finds no new files
+        jobs.start_hourly_counts(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out",
+                                 f"{scratch_dir}/ckpt", max_files_per_trigger=1).awaitTermination()
+    want = ops.flatten(bronze).groupBy(F.col("ingestion_timestamp").alias("hour_ts")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(ops.valid_rule()).alias("valid"),
+        F.count_distinct("city_name").alias("cities"))
+    assert _multiset(jobs.read_hourly_counts(spark, f"{scratch_dir}/out")) == _multiset(want)
+    written = spark.read.parquet(f"{scratch_dir}/out")
+    assert written.select("batch_id").distinct().count() == 4
+    assert written.agg(F.sum("records")).first()[0] == bronze.count()
+    assert not os.path.exists(f"{scratch_dir}/ckpt/state")
+
+
 def test_silver_writes_read_small_splits(spark, lake_odd, scratch_dir, monkeypatch):
     seen = []
 
