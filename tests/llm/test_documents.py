@@ -338,6 +338,15 @@ def test_languages_of_unseen_texts(spark):
             assert r["f"]["language"] == r["lang"] and r["f"]["accepted"] == (r["lang"] != "und")
 
 
+def test_training_scores_each_text_once(spark):
+    texts = spark.range(20).selectExpr("'text number ' || id AS text")
+    model = language.build_model(["aa"], np.array([0]), np.array([97], np.uint64), np.array([1]))
+    found = language._entropies(texts, model)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    languages = [r["language"] for r in language._entropies(texts.union(spark.sql("SELECT '12 %'")), model).collect()]
+    assert languages == ["aa"] * 20 + [None]
+
+
 @pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
 def test_a_language_left_out_of_training_is_rejected(spark, lake_small, unknown):
     texts = spark.read.parquet(f"{lake_small}/documents.parquet").where("lang is not null").select("lang", "text")
