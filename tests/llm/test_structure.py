@@ -9,10 +9,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.llm import alignment, dialogue, nearcopies
+from meteolake.llm import alignment, dialogue, nearcopies, staging
 
 VECTORS = "vec_id long, embedding array<float>, copies string"
 
@@ -114,6 +115,30 @@ def test_alignment_matches_plain_loops(spark, monkeypatch):
     assert alignment.link_frequencies(alignment.align_tokenizers(docs.limit(0))).count() == 0
 
 
+def test_alignment_sends_texts_to_python_in_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "'some text' AS text")
+    alignment.align_tokenizers(docs, "folder")
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch([[len(b)]], ["n"]) for b in batches), "n long").collect()
+    assert sum(r["n"] for r in sizes) == 2000 and max(r["n"] for r in sizes) <= 250
+
+
+def test_links_of_a_batch_are_added_up_over_its_parts():
+    parts = [(np.array([1, 3], np.int32), np.array([2, 1], np.int32)), (np.array([1, 2], np.int32), np.array([5, 1], np.int32))]
+    assert alignment._tallied(7, parts).to_pydict() == {"batch": [7, 7, 7], "link": [1, 2, 3], "documents": [7, 1, 1]}
+
+
+def test_alignment_does_not_depend_on_how_documents_are_sent(spark, monkeypatch):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    found = []
+    for size in ("2", "250"):
+        monkeypatch.setattr(staging, "TEXTS_PER_BATCH", size)
+        found.append(sorted(map(tuple, alignment.link_frequencies(alignment.align_tokenizers(docs)).collect())))
+    assert found[0] == found[1] and len(found[0]) == len(TEXTS)
+
+
 def cheapest_by_search(rows):
     """(cost, audit, repaired messages) by a search over all edits, cheapest and first in the alphabet first."""
     follow = {"": "su", "s": "u", "u": "a", "a": "u"}
