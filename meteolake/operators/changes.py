bronze_change_feed: compare file versions in one pass, without a join

Symptom: The change feed shuffled about five times as much data as its records need, and read the records twice.
Evidence: Over 328,652 records it wrote 65 MB of shuffle data. The join with the list of files dealt all rows out again by path and time, the windows dealt them out once more, and removed cities were found in a second pass over the records.
Fix: The list of files now travels with the rows as one row a file, so a single shuffle by path serves every step. Windows over one sort find repeated rows, neighbouring versions and removed cities, in place of two aggregations and the join.
Effect: at 1 GB of input CPU 1404 -> 1134 s, shuffle 6.87 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.49 GB, longest task 45 -> 63 s, peak JVM execution memory of a task 1309 -> 638 MB; at 6 GB of input CPU 6695 -> 4590 s, shuffle 42.12 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.91 GB, longest task 65 -> 62 s, peak JVM execution memory of a task 2147 -> 1107 MB; with hot keys, at 1 GB of input CPU 1402 -> 930 s, shuffle 6.87 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.49 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 1309 -> 638 MB.

@@ -16,32 +16,40 @@ def change_feed(bronze: DataFrame) -> DataFrame:
     """Per file and city, whether the file added, changed or removed the city's valid rows.
 
     A file replaces the path's previous one whole, so a file without valid rows removes every city.
-    A city's rows in a file are reduced to a count and checksums before versions are compared; the
-    windows hold one row for each version of a path. All steps work within a path, so rows are
-    shuffled once, by path.
+    A city's rows in a file are reduced to a count and checksums before versions are compared. All
+    steps work within a path, so rows are shuffled once, by path. One sort by city and time serves all
+    windows but the last, and none holds a whole path.
     """
-    in_path = Window.partitionBy("file_path").orderBy("file_written_at")
-    files = bronze.select(*FILE).distinct().repartition("file_path").select(
-        *FILE, F.lag("file_written_at").over(in_path).alias("previous"),
-        F.lead("file_written_at").over(in_path).alias("next"))
-    valid = silver_ops.quality_filter(silver_ops.flatten(bronze, keep=FILE))
-    rows = valid.select(*FILE, "city_name", fingerprint(SILVER_COLUMNS).alias("row")).repartition("file_path").distinct()
-    content = rows.groupBy(*FILE, "city_name").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor("row.a").alias("a"), F.bit_xor("row.b").alias("b"))
-    of_city = Window.partitionBy("file_path", "city_name").orderBy("file_written_at")
-    state = F.struct("n", "a", "b")
-    versions = content.join(files, FILE).select(
-        *FILE, "city_name", "previous", "next", state.alias("state"), F.lag(state).over(of_city).alias("before"),
-        (F.lag("file_written_at").over(of_city) == F.col("previous")).alias("was_there"),
-        (F.lead("file_written_at").over(of_city) == F.col("next")).alias("stays"))
-    there = F.coalesce("was_there", F.lit(False))
-    written = versions.where(~there | (F.col("state") != F.col("before"))).select(
-        *FILE, "city_name", F.when(there, "changed").otherwise("added").alias("change"),
+    known = bronze.dropna(subset=FILE)
+    valid = silver_ops.quality_filter(silver_ops.flatten(known, keep=FILE)).select(
+        *FILE, "city_name", fingerprint(SILVER_COLUMNS).alias("row"))
+    # Valid rows have a city; one row without a city stands for the file itself.
+    rows = valid.unionByName(known.select(*FILE).distinct(), allowMissingColumns=True).repartition("file_path")
+    of_version = Window.partitionBy("file_path", "city_name", "file_written_at")
+    rows = rows.select("*", F.lag("row").over(of_version.orderBy("row")).alias("last"))
+    # Of equal rows, which follow one another, the first counts.
+    counted = F.when(F.col("last").isNull() | (F.col("row") != F.col("last")), F.col("row"))
+    state = F.struct(F.count(counted).over(of_version).alias("n"), F.bit_xor(counted["a"]).over(of_version).alias("a"),
+                     F.bit_xor(counted["b"]).over(of_version).alias("b"))
+    content = rows.select(*FILE, "city_name", "last", state.alias("state")).where("last is null")
+    of_city, of_file = Window.partitionBy("file_path", "city_name").orderBy("file_written_at"), Window.partitionBy(*FILE)
+    versions = content.select(
+        *FILE, "city_name", F.lag("file_written_at").over(of_city).alias("before"),
+        F.lead("file_written_at").over(of_city).alias("after"), (F.lag("state").over(of_city) == F.col("state")).alias("same"))
+    is_file = F.col("city_name").isNull()
+    versions = versions.select(
+        "*", F.max(F.when(is_file, F.col("before"))).over(of_file).alias("previous"),
+        F.max(F.when(is_file, F.col("after"))).over(of_file).alias("next")).where(~is_file)
+    was_there = F.coalesce(F.col("before") == F.col("previous"), F.lit(False))
+    stays = F.coalesce(F.col("after") == F.col("next"), F.lit(False))
+    written = F.struct(
+        "file_written_at", F.when(~was_there, "added").when(~F.col("same"), "changed").alias("change"),
         F.col("previous").alias("replaced_written_at"))
-    gone = versions.where(F.col("next").isNotNull() & ~F.coalesce("stays", F.lit(False))).select(
-        "file_path", F.col("next").alias("file_written_at"), "city_name", F.lit("removed").alias("change"),
+    gone = F.struct(
+        F.col("next").alias("file_written_at"), F.when(F.col("next").isNotNull() & ~stays, "removed").alias("change"),
         F.col("file_written_at").alias("replaced_written_at"))
-    return written.unionByName(gone)
+    return versions.select("file_path", "city_name", F.inline(F.array(written, gone))).where("change is not null").select(
+        *FILE, "city_name", "change", "replaced_written_at")
 
 
 # Reference SQL (DuckDB, session zone UTC, tables as views).

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteolake.operators import changes, drift, history, hourly, mapgrid, skill
 from meteolake.operators.citylists import read_city_list_files
 from meteolake.plans import citylists, monitoring, refresh
-from meteolake.schemas import RESPONSE_SCHEMA
+from meteolake.schemas import BRONZE_TABLE_SCHEMA, RESPONSE_SCHEMA
 from meteolake.sinks.files import write_documents
 from meteolake.sources import weather_api
 from meteolake.sources.bronze_files import read_bronze_json
@@ -227,3 +227,27 @@ def test_change_feed_shuffles_rows_by_path(spark, lake_small):
     plan = feed._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
     assert keys and not any("city_name" in k or "row#" in k for k in keys)
+
+
+def test_change_feed_reads_records_once_and_joins_nothing(spark, lake_small):
+    feed = changes.change_feed(read_table(spark, lake_small, "bronze_records"))
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*payload", plan)) == 1
+    assert "Join" not in plan
+
+
+def test_change_feed_of_repeated_invalid_and_unplaced_rows(spark):
+    """Made-up records: repeats change nothing, a file without valid rows removes all, null lineage counts nowhere."""
+    def record(path, hour, city, temp=1.0):
+        written = None if hour is None else START + dt.timedelta(hours=hour)
+        metadata = {"city_name": city, "forecast_timestamp": "2026-03-01T00:00:00Z"}
+        return path, written, metadata, None, {"main": {"temp": temp, "humidity": 50}}
+
+    records = [record("p", None, "A"), record("p", 0, "A"), record("p", 0, "A"), record("p", 0, "B"),
+               record("p", 1, "A"), record("p", 1, "B", 2.0), record("p", 2, None), record("p", 3, "B", 2.0),
+               record("p", 3, "B", 3.0), record("p", 4, "B", 3.0), record("p", 4, "B", 2.0), record(None, 5, "A")]
+    feed = changes.change_feed(spark.createDataFrame(records, BRONZE_TABLE_SCHEMA))
+    hour = {None: None} | {START + dt.timedelta(hours=h): h for h in range(5)}
+    assert {(r[0], hour[r[1]], r[2], r[3], hour[r[4]]) for r in feed.collect()} == {
+        ("p", 0, "A", "added", None), ("p", 0, "B", "added", None), ("p", 1, "B", "changed", 0),
+        ("p", 2, "A", "removed", 1), ("p", 2, "B", "removed", 1), ("p", 3, "B", "added", 2)}
